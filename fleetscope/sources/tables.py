@@ -46,6 +46,7 @@ class Catalog:
         self.spark = spark
         self.folder = folder
         self._raw: dict[str, DataFrame] = {}
+        self.memo: dict[str, object] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -80,6 +81,13 @@ class Catalog:
         from fleetscope.functions.grid import Grid
         return Grid.covering(self.raw("scrapes"), "ts")
 
+    @cached_property
+    def log_grid(self):
+        """Grid over the event times of lines that carry a container label."""
+        from fleetscope.functions.grid import Grid
+        named = self.logs.filter(F.col("container").isNotNull() & (F.col("container") != ""))
+        return Grid.covering(named, "ts")
+
     @cached_property
     def logs(self) -> DataFrame:
         from fleetscope.sources.container_logs import ingest_container_logs

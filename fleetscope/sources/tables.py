@@ -43,6 +43,8 @@ class Catalog:
     """Raw and derived tables of one data folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        from fleetscope.session import apply_settings
+        apply_settings(spark)
         self.spark = spark
         self.folder = folder
         self._raw: dict[str, DataFrame] = {}

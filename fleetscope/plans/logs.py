@@ -145,7 +145,7 @@ def correlate_logs_metrics(spark: SparkSession, folder: str) -> DataFrame:
     named = cat.logs.filter(F.col("container").isNotNull()).withColumn(
         "service", F.substring_index("container", "-", 1))
     left = log_volume(named, ["service"]).select("service", "minute", F.col("lines").alias("log_lines"), "error_lines")
-    health = service_health(cat).filter(F.col("request_rate").isNotNull())
+    health = service_health(cat.samples, cat.scrape_grid).filter(F.col("request_rate").isNotNull())
     right = health.groupBy(F.col("job").alias("service"), F.date_trunc("minute", "ts").alias("minute")).agg(
         F.avg("request_rate").alias("mean_request_rate"))
     return left.join(right, ["service", "minute"], "full_outer").select(

@@ -192,28 +192,47 @@ def histogram_quantile(bucket_rates: DataFrame, q: float = 0.99, group_labels: l
             pairs += [F.lit(g), F.col(g)]
         v = v.withColumn("_key", series_key(F.create_map(*pairs)))
         grouped = v.groupBy("_key", "ts").agg(F.collect_list(F.struct(F.col("_le").alias("le"), F.col("value").alias("c"))).alias("b"))
-    return grouped.select(F.col("_key").alias("series_key"), "ts", bucket_quantile(F.col("b"), q).alias("value"))
+    return bucket_quantile(grouped, q).select(F.col("_key").alias("series_key"), "ts", "value")
 
 
-def bucket_quantile(buckets: Column, q: float) -> Column:
-    """The quantile expression over an array of ``struct(le, c)`` buckets."""
-    b = F.array_sort(buckets)
+def bucket_quantile(grouped: DataFrame, q: float, buckets: str = "b") -> DataFrame:
+    """Add ``value``, the quantile of an array of ``struct(le, c)`` buckets.
+
+    One fold over the buckets sorted by bound keeps the running maximum of
+    the counts (so they are monotone) and stops at the first bucket whose
+    count reaches the rank, remembering the bucket before it.  The whole
+    quantile is one compact expression, so it stays small even where the
+    optimizer copies it into a pushed-down filter.
+    """
+    b = F.array_sort(F.col(buckets))
+    total = F.array_max(F.transform(b, lambda x: x["c"]))
     n = F.size(b)
-    # running maximum of the counts keeps the buckets monotone
-    cum = F.transform(b, lambda x, i: F.struct(x["le"].alias("le"), F.array_max(F.transform(F.slice(b, 1, i + 1), lambda y: y["c"])).alias("c")))
-    total = F.element_at(cum, -1)["c"]
-    has_inf = F.element_at(cum, -1)["le"] == F.lit(float("inf"))
+    has_inf = F.element_at(b, -1)["le"] == F.lit(float("inf"))
     rank = F.lit(q) * total
-    idx = F.array_position(F.transform(cum, lambda x: x["c"] >= rank), True)  # 1-based
-    hit = F.element_at(cum, idx.cast("int"))
-    prev = F.when(idx > 1, F.element_at(cum, (idx - 1).cast("int")))
-    lower = F.coalesce(prev["le"], F.lit(0.0))
-    below = F.coalesce(prev["c"], F.lit(0.0))
-    finite_max = F.element_at(cum, (n - 1).cast("int"))["le"]
-    interp = lower + (hit["le"] - lower) * safe_divide(rank - below, hit["c"] - below)
-    nan = F.lit(float("nan"))
-    return (
-        F.when(~has_inf | (n < 2) | (total <= 0) | total.isNull() | F.isnan(total), nan)
-        .when(hit["le"] == F.lit(float("inf")), finite_max)
-        .otherwise(interp)
+    none = F.lit(None).cast("double")
+    init = F.struct(
+        F.lit(float("-inf")).alias("m"), F.lit(0.0).alias("ple"), F.lit(0.0).alias("pc"),
+        none.alias("hle"), none.alias("hc"), F.lit(0.0).alias("lo"), F.lit(0.0).alias("bel"),
     )
+
+    def step(acc, x):
+        m = F.greatest(acc["m"], x["c"])
+        hit = acc["hle"].isNull() & (m >= rank)
+        return F.struct(
+            m.alias("m"), x["le"].alias("ple"), m.alias("pc"),
+            F.when(hit, x["le"]).otherwise(acc["hle"]).alias("hle"),
+            F.when(hit, m).otherwise(acc["hc"]).alias("hc"),
+            F.when(hit, acc["ple"]).otherwise(acc["lo"]).alias("lo"),
+            F.when(hit, acc["pc"]).otherwise(acc["bel"]).alias("bel"),
+        )
+
+    def finish(acc):
+        interp = acc["lo"] + (acc["hle"] - acc["lo"]) * safe_divide(rank - acc["bel"], acc["hc"] - acc["bel"])
+        finite_max = F.element_at(b, F.greatest(n - 1, F.lit(1)))["le"]
+        return (
+            F.when(~has_inf | (n < 2) | (total <= 0) | total.isNull() | F.isnan(total), F.lit(float("nan")))
+            .when(acc["hle"] == F.lit(float("inf")), finite_max)
+            .otherwise(interp)
+        )
+
+    return grouped.withColumn("value", F.aggregate(b, init, step, finish))

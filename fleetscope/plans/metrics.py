@@ -25,10 +25,8 @@ def scrape_ingest_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Samples (with target labels and ``up``) stored by UTC day; lines that
     do not parse are stored beside them with the reason."""
     cat = Catalog(spark, folder)
-    samples = cat.samples.withColumn("day", F.to_date("ts"))
     write_table(cat.scrape_rejects, output_path(spark, folder, "scrape_rejects"))
-    stored = write_daily(samples, output_path(spark, folder, "samples"))
-    return stored.select("metric", "series_key", "labels", "ts", "value", "day")
+    return cat.samples.select("metric", "series_key", "labels", "ts", "value", "day")
 
 
 def counter_rate(spark: SparkSession, folder: str, metric: str = "http_requests_total", range_s: float = 300) -> DataFrame:

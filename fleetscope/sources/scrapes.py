@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.labels import series_key
+from fleetscope.sources.tables import spread
 
 # metric name, optional {labels}, value, optional integer millisecond timestamp
 _NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
@@ -56,9 +57,6 @@ def _parse_value(col):
     )
 
 
-def distinct_scrapes(scrapes: DataFrame) -> DataFrame:
-    """Re-delivered scrapes share a scrape_id and are identical: keep one."""
-    return scrapes.dropDuplicates(["scrape_id"])
 
 
 def target_static_labels(targets: DataFrame) -> DataFrame:
@@ -70,7 +68,11 @@ def target_static_labels(targets: DataFrame) -> DataFrame:
 
 
 def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
-    scr = distinct_scrapes(scrapes).join(target_static_labels(targets), "target_id", "left")
+    # Re-delivered scrapes share a scrape_id and are identical.  They are not
+    # deduplicated up front (that would shuffle every body): their samples
+    # collapse in the per-series, per-instant reduction below, and their
+    # rejects are deduplicated by (scrape_id, line position).
+    scr = spread(scrapes).join(target_static_labels(targets), "target_id", "left")
     scr = scr.withColumn("static", F.coalesce("static", F.create_map().cast("map<string,string>")))
     own = F.create_map(F.lit("job"), F.col("job"), F.lit("instance"), F.col("instance"))
 
@@ -83,7 +85,7 @@ def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
 
     lines = (
         scr.filter(F.col("ok") & F.col("body").isNotNull())
-        .select("scrape_id", "ts", "job", "instance", "static", F.explode(F.split("body", "\n")).alias("line"))
+        .select("scrape_id", "ts", "job", "instance", "static", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
         .withColumn("line", F.regexp_replace("line", "\r$", ""))
         .filter((F.trim("line") != "") & ~F.col("line").startswith("#"))
         .withColumn("metric", F.regexp_extract("line", _LINE, 1))
@@ -97,7 +99,11 @@ def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
             .when(~F.col("raw_value").rlike(_VALUE_OK), F.lit("bad value")),
         )
     )
-    rejects = lines.filter(F.col("reason").isNotNull()).select("scrape_id", "line", "reason")
+    rejects = (
+        lines.filter(F.col("reason").isNotNull())
+        .dropDuplicates(["scrape_id", "pos"])
+        .select("scrape_id", "line", "reason")
+    )
 
     good = lines.filter(F.col("reason").isNull())
     names = F.expr(f"regexp_extract_all(lbl, '{_sql(_PAIR_EXTRACT)}', 1)")

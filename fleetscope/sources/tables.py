@@ -39,6 +39,19 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has
+    task slots (one large row group) before per-row parsing work.
+
+    A scan of a large table already has many partitions and passes through
+    untouched, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class Catalog:
     """Raw and derived tables of one data folder."""
 
@@ -70,8 +83,14 @@ class Catalog:
 
     @cached_property
     def samples(self) -> DataFrame:
-        from fleetscope.sources.scrapes import ingest_scrapes
-        return ingest_scrapes(self.raw("scrapes"), self.targets_dim).samples
+        """Parsed samples, written once per run as the day-partitioned
+        samples table in the shared folder and read back, so every rule and
+        board of the run scans Parquet instead of re-parsing the bodies."""
+        from fleetscope.sources.scrapes import SAMPLE_COLUMNS, ingest_scrapes
+        from fleetscope.sources.sinks import output_path, write_daily
+        parsed = ingest_scrapes(self.raw("scrapes"), self.targets_dim).samples.withColumn("day", F.to_date("ts"))
+        stored = write_daily(parsed, output_path(self.spark, self.folder, "samples"))
+        return stored.select(*SAMPLE_COLUMNS, "day")
 
     @cached_property
     def scrape_rejects(self) -> DataFrame:

@@ -151,14 +151,20 @@ def _members(cat: Catalog) -> DataFrame:
     return N.notification_members(_episodes(cat), N.inhibit_alerts(alerts))
 
 
+def _horizon(cat: Catalog) -> Column:
+    """End of the evaluated history: the later of the two grids' last ticks."""
+    return to_ts(F.lit(max(cat.scrape_grid.end, cat.log_grid.end)))
+
+
 def schedule_notifications(spark: SparkSession, folder: str) -> DataFrame:
-    return N.schedule_notifications(_members(Catalog(spark, folder)))
+    cat = Catalog(spark, folder)
+    return N.schedule_notifications(_members(cat), _horizon(cat))
 
 
 def render_notifications(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog(spark, folder)
     members = _members(cat)
-    sends = N.schedule_notifications(members)
+    sends = N.schedule_notifications(members, _horizon(cat))
     return N.render_notifications(sends, members, N.render_annotations(rule_pack_alerts(cat)))
 
 

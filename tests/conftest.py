@@ -1,5 +1,6 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,6 +8,11 @@ from pyspark.sql import SparkSession
 from fleetscope.session import apply_settings
 
 
+# Collected timestamps come back as naive local times; the tests read them as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="fleetscope-tests-")

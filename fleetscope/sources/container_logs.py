@@ -58,8 +58,14 @@ def log_series_key(container: Column, image: Column, job: Column, level: Column)
     return F.to_json(F.map_from_entries(kept))
 
 
-def ingest_container_logs(lines: DataFrame, containers: DataFrame, strict_time: bool = False) -> DataFrame:
-    """The log table: one row per distinct line_id, columns ``LOG_COLUMNS``."""
+def ingest_container_logs(lines: DataFrame, containers: DataFrame, strict_time: bool = False,
+                          dedupe: bool = True) -> DataFrame:
+    """The log table: one row per distinct line_id, columns ``LOG_COLUMNS``.
+
+    ``dedupe=False`` leaves repeated deliveries in, for a stream that drops
+    them within its event-time watermark instead of keeping every line_id
+    in state forever.
+    """
     meta = containers.select(
         "container_id",
         container_name(F.col("name")).alias("container"),
@@ -68,7 +74,7 @@ def ingest_container_logs(lines: DataFrame, containers: DataFrame, strict_time:
     v = parse_json(F.col("line"))
     obj = is_object(v)
     parsed = (
-        lines.dropDuplicates(["line_id"])
+        (lines.dropDuplicates(["line_id"]) if dedupe else lines)
         .join(meta, "container_id", "left")
         .withColumn("_v", v)
         .withColumn("level", F.when(obj, string_field(F.col("_v"), "level")))

@@ -43,6 +43,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def token_lengths(ranks: dict[bytes, int]) -> np.ndarray:
+    """Bytes of each token, by id."""
+    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+    for token, rank in ranks.items():
+        lengths[rank] = len(token)
+    return lengths
+
+
 def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -163,11 +171,8 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     encoded whole; special tokens are ordinary text.  Other columns of
     ``docs`` are ignored, repeated rows stay repeated."""
     ranks = read_ranks(ranks_path)
-    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-    for token, rank in ranks.items():
-        lengths[rank] = len(token)
     # Fixed by the vocabulary; the last entry is each worker's own memory.
-    tables = docs.sparkSession.sparkContext.broadcast((ranks, lengths, character_classes(), {}))
+    tables = docs.sparkSession.sparkContext.broadcast((ranks, token_lengths(ranks), character_classes(), {}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1):

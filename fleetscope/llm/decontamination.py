@@ -66,7 +66,7 @@ def contamination(
     texts = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content"),
         F.concat(F.coalesce(words_of(F.col(text_col)), F.array().cast("array<string>")), F.array(F.lit(""))).alias("words"))
-    windows = stored(item_windows(items, item_id_col, item_text_col, width), "windows")
+    windows = item_windows(items, item_id_col, item_text_col, width)
 
     vocabulary = windows.select(F.explode("span").alias("word")).distinct()
     placed = texts.select(F.explode_outer("words").alias("word"))
@@ -77,7 +77,7 @@ def contamination(
         F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "word", "at")).alias("least"))
     probes = windows.join(rarest, "span").where("least.uses > 0").select("item", "span", "least.word", "least.at")
     blank = docs.sparkSession.range(1).selectExpr("cast(null as string) item", "cast(null as array<string>) span", "'' word", "0 at")
-    probes = stored(probes.union(blank), "probes")
+    probes = stored(probes.union(blank).coalesce(8), "probes")
 
     fits = F.expr("place >= at AND place - at + size(span) < size(words)")
     same = F.expr("slice(words, greatest(place - at, 0) + 1, size(span)) = span")

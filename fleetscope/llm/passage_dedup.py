@@ -8,10 +8,10 @@ between ``centre`` and ``right`` has that signature.  The windows are the nodes
 of a Cartesian tree over the hashes, and only those long enough to hold a
 passage are kept, about two per passage length of text.
 
-Windows with equal signatures are joined, each with the earliest document that
-has the signature, so a passage in n documents gives n - 1 links.  Where the
-windows of enough hash functions overlap in both documents, the texts
-themselves are compared.
+Documents are joined by signature, each with the earliest one that has it, so a
+passage in n documents gives n - 1 links.  Where enough hash functions agree,
+the windows of both texts are joined again where they stand, and the texts
+around overlapping windows are compared.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import text_slices
+from fleetscope.llm.common import stored, text_slices
 
 WORD = re.compile(r"\S+")
 # Odd multipliers, one for each min-hash function.
@@ -70,37 +70,50 @@ def compact_windows(hashes: np.ndarray, least: int) -> tuple[list[int], list[int
     return left, centre, right
 
 
+def text_windows(hashes: np.ndarray, least: int) -> np.ndarray:
+    """Compact windows of one text under all hash functions, one per row:
+    signature, left, centre and right in shingle positions.  The lowest two
+    bits of a signature name its function."""
+    found = [np.empty((0, 4), np.int64)]
+    for first in range(0, max(len(hashes) - least + 1, 0), SEGMENT):
+        piece = hashes[first : first + SEGMENT + least - 1]
+        for function, mix in enumerate(HASHES):
+            mixed = piece * mix
+            mixed ^= mixed >> np.uint64(29)
+            left, centre, right = (np.array(side, np.int64) for side in compact_windows(mixed, least))
+            signature = (mixed[centre].view(np.int64) & ~3) | function
+            found.append(np.column_stack((signature, left + first, centre + first, right + first)))
+    return np.concatenate(found)
+
+
 def signatures(docs: DataFrame, words: int, shingle: int) -> DataFrame:
-    """Compact windows of all documents: ``id, function, signature, left,
-    centre, right`` in shingle positions."""
-    least = words - shingle + 1
-    names = ["id", "function", "signature", "left", "centre", "right"]
+    """``id, signature``: the different signatures of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1):
-            columns: list[list] = [[] for _ in names]
-            for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                hashes = shingle_hashes((text or "").lower().split(), shingle)
-                for first in range(0, max(len(hashes) - least + 1, 0), SEGMENT):
-                    piece = hashes[first : first + SEGMENT + least - 1]
-                    for function, mix in enumerate(HASHES):
-                        mixed = piece * mix
-                        mixed ^= mixed >> np.uint64(29)
-                        left, centre, right = compact_windows(mixed, least)
-                        found = ([key] * len(left), [function] * len(left), mixed[centre].view(np.int64).tolist(),
-                                 *([first + x for x in side] for side in (left, centre, right)))
-                        for column, values in zip(columns, found):
-                            column.extend(values)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-
-    return docs.mapInArrow(run, "id long, function int, signature long, left int, centre int, right int")
+            found = [
+                np.unique(text_windows(shingle_hashes((text or "").lower().split(), shingle), words - shingle + 1)[:, 0])
+                for text in part.column(1).to_pylist()]
+            ids = np.repeat(part.column(0).to_numpy(), [len(x) for x in found])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(found))], ["id", "signature"])
+
+    return docs.mapInArrow(run, "id long, signature long")
+
+
+def shared_windows(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Pairs of windows with equal signature: function, left, centre, right,
+    and left and right of the other window, of which the first is taken."""
+    theirs = theirs[np.unique(theirs[:, 0], return_index=True)[1]]
+    at = np.minimum(np.searchsorted(theirs[:, 0], mine[:, 0]), len(theirs) - 1)
+    same = theirs[at, 0] == mine[:, 0]
+    return np.column_stack((mine[same, 0] & 3, mine[same, 1:], theirs[at[same]][:, [1, 3]]))
 
 
 def common_passages(
-    text: str, other: str, anchors: list[dict], words: int, shingle: int, similarity: float, agree: int,
+    text: str, other: tuple[np.ndarray, np.ndarray], words: int, shingle: int, similarity: float, agree: int,
 ) -> list[tuple[int, int]]:
-    """Character spans of ``text`` that near-duplicate a passage of ``other``.
+    """Character spans of ``text`` that near-duplicate a passage of another
+    text, given as its shingle hashes and its windows.
 
     An anchor is a pair of windows with equal signature.  It counts if windows
     of ``agree`` hash functions overlap it on both sides.  Around its centre,
@@ -109,10 +122,10 @@ def common_passages(
     the Jaccard similarity, else the unbroken run around the centre if that does.
     """
     places = [m.span() for m in WORD.finditer(text)]
-    mine, theirs = (shingle_hashes(t.lower().split(), shingle) for t in (text, other))
-    table = np.array([[a[k] for k in ("function", "left", "centre", "right", "other_left", "other_right")] for a in anchors])
+    mine, theirs = shingle_hashes(text.lower().split(), shingle), other[0]
+    table = shared_windows(text_windows(mine, words - shingle + 1), other[1])
     spans: list[tuple[int, int]] = []
-    for function, left, centre, right, other_left, other_right in table[np.argsort(table[:, 1] - table[:, 3], kind="stable")].tolist():
+    for _, left, centre, right, other_left, other_right in table[np.argsort(table[:, 1] - table[:, 3], kind="stable")].tolist():
         if any(a <= centre <= b - shingle for a, b in spans):
             continue
         near = (table[:, 1] <= right) & (table[:, 3] >= left) & (table[:, 4] <= other_right) & (table[:, 5] >= other_left)
@@ -120,6 +133,8 @@ def common_passages(
             continue
         window, source = mine[left : right + 1], theirs[other_left : other_right + 1]
         shared = np.flatnonzero(np.isin(window, source))
+        if not len(shared):
+            continue
         for gap in (2 * shingle, 1):
             breaks = np.flatnonzero(np.diff(shared) > gap)
             at = np.searchsorted(shared[breaks], centre - left) if len(breaks) else 0
@@ -157,27 +172,29 @@ def repeated_passages(
     ignored.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    windows = signatures(texts, words, shingle)
-    first = windows.groupBy("signature").agg(
-        F.min(F.struct("id", "left", "right")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    pairs = windows.join(first, "signature").where("id > first.id").groupBy("id", F.col("first.id").alias("other")).agg(
-        F.collect_set(F.struct("function", "left", "centre", "right", F.col("first.left").alias("other_left"), F.col("first.right").alias("other_right"))).alias("anchors"),
-    ).where(F.size(F.array_distinct("anchors.function")) >= agree)
+    windows = stored(signatures(texts, words, shingle), "signatures")
+    first = windows.groupBy("signature").agg(F.min("id").alias("other"))
+    functions = F.bit_count(F.bit_or(F.expr("shiftleft(1, cast(signature & 3 as int))")))
+    pairs = windows.join(first, "signature").where("id > other").groupBy("id", "other").agg(functions.alias("functions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ready = None, None
         for part in text_slices(batches, 1):
             keys, starts, ends = [], [], []
-            for key, text, other, anchors in zip(*(part.column(i).to_pylist() for i in range(4))):
-                for start, end in common_passages(text, other, anchors, words, shingle, similarity, agree):
+            for key, text, name, other in zip(*(part.column(i).to_pylist() for i in range(4))):
+                if known != (name, other):
+                    hashes = shingle_hashes(other.lower().split(), shingle)
+                    known, ready = (name, other), (hashes, text_windows(hashes, words - shingle + 1))
+                for start, end in common_passages(text, ready, words, shingle, similarity, agree):
                     keys.append(key)
                     starts.append(start)
                     ends.append(end)
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["id", "start", "end"])
 
-    # Both joins deal the texts by id, so they are shuffled once.
-    held = pairs.join(texts, "id").select("id", "text", "other", "anchors")
-    both = held.join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
-    spans = both.select("id", "text", "other_text", "anchors").mapInArrow(run, "id long, start int, end int")
+    # Both joins deal the same texts by id, so they are shuffled once.
+    held = pairs.where(F.col("functions") >= agree).alias("p").join(texts.alias("t"), F.expr("p.id = t.id")).select("p.id", "t.text", "p.other")
+    both = held.alias("h").join(texts.alias("o"), F.expr("h.other = o.id")).select("h.id", "h.text", "h.other", F.col("o.text").alias("other_text"))
+    spans = both.mapInArrow(run, "id long, start int, end int")
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))), F.array().cast("array<struct<start:int,end:int>>"),
         lambda done, s: F.when(

@@ -35,6 +35,10 @@ MEMO_SIZE = 300_000
 # From this many bytes on, a slice is merged with a heap.
 LONG_SLICE = 200
 NO_RANK = 1 << 62
+# Text bytes encoded at once; the work space is many times as large.
+ENCODE_BYTES = 1 << 19
+# Texts decoded at once.
+DECODE_ROWS = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -175,7 +179,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     tables = docs.sparkSession.sparkContext.broadcast((ranks, token_lengths(ranks), character_classes(), {}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, 1):
+        for part in text_slices(batches, 1, ENCODE_BYTES):
             ids, ends, offsets = encode_texts([t or "" for t in part.column(1).to_pylist()], *tables.value)
             lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(x)) for x in (ids, ends)]
             yield pa.RecordBatch.from_arrays([part.column(0), *lists], ["id", "ids", "ends"])
@@ -184,21 +188,25 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     return narrow.mapInArrow(run, "id long, ids array<int>, ends array<int>")
 
 
-def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "ids", bytes_col: str = "bytes") -> DataFrame:
-    """``encoded`` with the column of ids replaced by the bytes they stand for;
-    null ids give null.  An id outside the vocabulary fails the job."""
+def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "ids", bytes_col: str = "bytes", keep_ids: bool = False) -> DataFrame:
+    """``encoded`` with the bytes that its ids stand for, in place of the ids
+    or, with ``keep_ids``, beside them; null ids give null.  An id outside the
+    vocabulary fails the job."""
     tokens = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in read_ranks(ranks_path).items()})
-    others = [c for c in encoded.columns if c not in (ids_col, bytes_col)]
+    columns = [c for c in encoded.columns if c not in (ids_col, bytes_col)]
+    others = [*columns, ids_col] if keep_ids else columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = tokens.value.__getitem__
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(token, ids.values.to_numpy().tolist())) for ids in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.binary())], [*others, bytes_col])
+            for first in range(0, len(batch), DECODE_ROWS):
+                part = batch.slice(first, DECODE_ROWS)
+                lists = part.column(part.schema.get_field_index(ids_col))
+                texts = [None if ids is None else b"".join(map(token, ids.values.to_numpy().tolist())) for ids in lists]
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(others))), pa.array(texts, pa.binary())], [*others, bytes_col])
 
-    narrow = encoded.select(ids_col, *others)
     schema = encoded.select(*others).withColumn(bytes_col, F.lit(b"")).schema
-    return narrow.mapInArrow(run, schema)
+    return encoded.select(*columns, ids_col).mapInArrow(run, schema)
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:

@@ -67,6 +67,8 @@ def humanize_duration(seconds: Column) -> Column:
     def part(n: Column, unit: str) -> Column:
         return F.when(n > 0, F.concat(n.cast("string"), F.lit(unit)))
 
+    scaled = F.when(a >= 1, a).when(a >= 1e-3, a * 1000.0).otherwise(a * 1e6)
+    unit = F.when(a >= 1, F.lit("s")).when(a >= 1e-3, F.lit("ms")).otherwise(F.lit("us"))
     long_form = F.concat_ws(" ", part(d, "d"), part(h, "h"), part(mi, "m"), part(se, "s"))
     return (
         F.when(s.isNull(), F.lit(None).cast("string"))
@@ -74,7 +76,5 @@ def humanize_duration(seconds: Column) -> Column:
         .when(F.abs(s) == float("inf"), F.when(s > 0, F.lit("+Inf")).otherwise(F.lit("-Inf")))
         .when(s == 0, F.lit("0s"))
         .when(a >= 60, F.concat(sign, long_form))
-        .when(a >= 1, F.concat(sign, humanize(a), F.lit("s")))
-        .when(a >= 1e-3, F.concat(sign, humanize(a * 1000.0), F.lit("ms")))
-        .otherwise(F.concat(sign, humanize(a * 1e6), F.lit("us")))
+        .otherwise(F.concat(sign, humanize(scaled), unit))
     )

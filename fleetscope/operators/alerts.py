@@ -31,18 +31,24 @@ class Rule:
     alertname: str
     severity: str
     hold_s: int
-
-
-SERVICE_DOWN = Rule("ServiceDown", "critical", 60)
-CONTAINER_RESTARTS = Rule("ContainerRestartingFrequently", "critical", 300)
-HIGH_ERROR_RATE = Rule("HighErrorRate", "warning", 120)
-CRITICAL_ERROR_RATE = Rule("CriticalErrorRate", "critical", 60)
-HIGH_LATENCY = Rule("HighLatency", "warning", 180)
-HIGH_CPU = Rule("HighCPUUsage", "warning", 300)
-HIGH_MEMORY = Rule("HighMemoryUsage", "warning", 300)
-DISK_LOW = Rule("DiskSpaceLow", "warning", 300)
-DISK_CRITICAL = Rule("DiskSpaceCritical", "critical", 60)
-NO_LOGS = Rule("NoLogsReceived", "warning", 300)
+    measure: str  # what ``value`` measures
+    limit: float  # the condition holds beyond this value
+    below: bool = False  # ... or under it
+    unit: str = ""
+
+
+SERVICE_DOWN = Rule("ServiceDown", "critical", 60, "scrape success", 1, below=True)
+CONTAINER_RESTARTS = Rule("ContainerRestartingFrequently", "critical", 300, "restart rate", 0.05, unit="/s")
+HIGH_ERROR_RATE = Rule("HighErrorRate", "warning", 120, "5xx share", 5, unit="%")
+CRITICAL_ERROR_RATE = Rule("CriticalErrorRate", "critical", 60, "5xx share", 25, unit="%")
+HIGH_LATENCY = Rule("HighLatency", "warning", 180, "p99 latency", 2, unit="s")
+HIGH_CPU = Rule("HighCPUUsage", "warning", 300, "CPU use", 80, unit="%")
+HIGH_MEMORY = Rule("HighMemoryUsage", "warning", 300, "available memory", 10, below=True, unit="%")
+DISK_LOW = Rule("DiskSpaceLow", "warning", 300, "free root disk", 25, below=True, unit="%")
+DISK_CRITICAL = Rule("DiskSpaceCritical", "critical", 60, "free root disk", 10, below=True, unit="%")
+NO_LOGS = Rule("NoLogsReceived", "warning", 300, "log silence", 0)
+RULES = (SERVICE_DOWN, CONTAINER_RESTARTS, HIGH_ERROR_RATE, CRITICAL_ERROR_RATE, HIGH_LATENCY,
+         HIGH_CPU, HIGH_MEMORY, DISK_LOW, DISK_CRITICAL, NO_LOGS)
 
 
 def alert_states(cond: DataFrame, rule: Rule, step: int) -> DataFrame:
@@ -76,9 +82,9 @@ def _with_labels(vec: DataFrame) -> DataFrame:
     return vec.withColumn("labels", labels_of_key("series_key"))
 
 
-def _passes(value: Column, op: str, threshold: float) -> Column:
+def _passes(value: Column, rule: Rule) -> Column:
     ok = F.coalesce(~F.isnan(value), F.lit(False))
-    return ok & (value > threshold if op == ">" else value < threshold)
+    return ok & (value < rule.limit if rule.below else value > rule.limit)
 
 
 # --- the rules ---------------------------------------------------------------
@@ -89,9 +95,9 @@ def service_down(samples: DataFrame, grid: Grid, rule: Rule = SERVICE_DOWN) -> D
     return alert_states(cond, rule, grid.step)
 
 
-def container_restarts(samples: DataFrame, grid: Grid, rule: Rule = CONTAINER_RESTARTS, threshold: float = 0.05) -> DataFrame:
+def container_restarts(samples: DataFrame, grid: Grid, rule: Rule = CONTAINER_RESTARTS) -> DataFrame:
     rate = counter_rate(samples, grid, 600, metric="container_restarts_total")
-    cond = _with_labels(rate.filter(_passes(F.col("value"), ">", threshold)))
+    cond = _with_labels(rate.filter(_passes(F.col("value"), rule)))
     return alert_states(cond, rule, grid.step)
 
 
@@ -106,40 +112,40 @@ def error_share(samples: DataFrame, grid: Grid, metric: str = "http_requests_tot
     return agg.select("job", "ts", (F.lit(100.0) * safe_divide(F.col("_err"), F.col("_all"))).alias("value"))
 
 
-def job_error_rate(samples: DataFrame, grid: Grid, rule: Rule, threshold: float,
+def job_error_rate(samples: DataFrame, grid: Grid, rule: Rule,
                    metric: str = "http_requests_total", status_label: str = "status_code") -> DataFrame:
     share = error_share(samples, grid, metric, status_label)
-    cond = share.filter(_passes(F.col("value"), ">", threshold)).select(
+    cond = share.filter(_passes(F.col("value"), rule)).select(
         F.create_map(F.lit("job"), F.col("job")).alias("labels"), "ts", "value"
     )
     return alert_states(cond, rule, grid.step)
 
 
 def high_error_rate(samples: DataFrame, grid: Grid) -> DataFrame:
-    return job_error_rate(samples, grid, HIGH_ERROR_RATE, 5.0)
+    return job_error_rate(samples, grid, HIGH_ERROR_RATE)
 
 
 def critical_error_rate(samples: DataFrame, grid: Grid) -> DataFrame:
-    return job_error_rate(samples, grid, CRITICAL_ERROR_RATE, 25.0)
+    return job_error_rate(samples, grid, CRITICAL_ERROR_RATE)
 
 
 def status_error_rate(samples: DataFrame, grid: Grid) -> DataFrame:
-    return job_error_rate(samples, grid, HIGH_ERROR_RATE, 5.0, "status_requests_total", "status")
+    return job_error_rate(samples, grid, HIGH_ERROR_RATE, "status_requests_total", "status")
 
 
-def high_error_rate_literal(samples: DataFrame, grid: Grid, threshold: float = 5.0) -> DataFrame:
+def high_error_rate_literal(samples: DataFrame, grid: Grid, rule: Rule = HIGH_ERROR_RATE) -> DataFrame:
     """Each 5xx series divided by the matching series of all rates: itself."""
     rate = _with_labels(counter_rate(samples, grid, 300, metric="http_requests_total"))
     num = rate.filter(matches_all([("status_code", "=~", "5..")]))
     share = divide_vectors(num, rate).withColumn("value", F.col("value") * 100.0)
-    cond = _with_labels(share.filter(_passes(F.col("value"), ">", threshold)))
-    return alert_states(cond, HIGH_ERROR_RATE, grid.step)
+    cond = _with_labels(share.filter(_passes(F.col("value"), rule)))
+    return alert_states(cond, rule, grid.step)
 
 
-def high_latency(samples: DataFrame, grid: Grid, rule: Rule = HIGH_LATENCY, q: float = 0.99, threshold: float = 2.0) -> DataFrame:
+def high_latency(samples: DataFrame, grid: Grid, rule: Rule = HIGH_LATENCY, q: float = 0.99) -> DataFrame:
     buckets = counter_rate(samples, grid, 300, metric="http_request_duration_seconds_bucket")
     quant = histogram_quantile(buckets, q)
-    cond = _with_labels(quant.filter(_passes(F.col("value"), ">", threshold)))
+    cond = _with_labels(quant.filter(_passes(F.col("value"), rule)))
     return alert_states(cond, rule, grid.step)
 
 
@@ -152,8 +158,8 @@ def cpu_usage(samples: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def high_cpu(samples: DataFrame, grid: Grid, rule: Rule = HIGH_CPU, threshold: float = 80.0) -> DataFrame:
-    cond = cpu_usage(samples, grid).filter(_passes(F.col("value"), ">", threshold)).select(
+def high_cpu(samples: DataFrame, grid: Grid, rule: Rule = HIGH_CPU) -> DataFrame:
+    cond = cpu_usage(samples, grid).filter(_passes(F.col("value"), rule)).select(
         F.create_map(F.lit("instance"), F.col("instance")).alias("labels"), "ts", "value"
     )
     return alert_states(cond, rule, grid.step)
@@ -166,27 +172,27 @@ def ratio_percent(samples: DataFrame, grid: Grid, num_metric: str, den_metric: s
     return divide_vectors(num, den).withColumn("value", F.col("value") * 100.0)
 
 
-def high_memory(samples: DataFrame, grid: Grid, rule: Rule = HIGH_MEMORY, threshold: float = 10.0) -> DataFrame:
+def high_memory(samples: DataFrame, grid: Grid, rule: Rule = HIGH_MEMORY) -> DataFrame:
     pct = ratio_percent(samples, grid, "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes")
-    cond = _with_labels(pct.filter(_passes(F.col("value"), "<", threshold)))
+    cond = _with_labels(pct.filter(_passes(F.col("value"), rule)))
     return alert_states(cond, rule, grid.step)
 
 
 ROOT_FS = [("mountpoint", "=", "/")]
 
 
-def disk_free(samples: DataFrame, grid: Grid, rule: Rule, threshold: float) -> DataFrame:
+def disk_free(samples: DataFrame, grid: Grid, rule: Rule) -> DataFrame:
     pct = ratio_percent(samples, grid, "node_filesystem_avail_bytes", "node_filesystem_size_bytes", ROOT_FS)
-    cond = _with_labels(pct.filter(_passes(F.col("value"), "<", threshold)))
+    cond = _with_labels(pct.filter(_passes(F.col("value"), rule)))
     return alert_states(cond, rule, grid.step)
 
 
 def disk_low(samples: DataFrame, grid: Grid) -> DataFrame:
-    return disk_free(samples, grid, DISK_LOW, 25.0)
+    return disk_free(samples, grid, DISK_LOW)
 
 
 def disk_critical(samples: DataFrame, grid: Grid) -> DataFrame:
-    return disk_free(samples, grid, DISK_CRITICAL, 10.0)
+    return disk_free(samples, grid, DISK_CRITICAL)
 
 
 def silent_ticks(logs: DataFrame, grid: Grid, window_s: int = 300) -> DataFrame:

@@ -11,7 +11,7 @@ from fleetscope.functions.grid import SECOND, micros, to_ts
 from fleetscope.functions.labels import labels_of_key
 from fleetscope.operators import alerts as A
 from fleetscope.operators import notify as N
-from fleetscope.sources.sinks import output_path, write_table
+from fleetscope.sources.sinks import output_path, run_path, write_table
 from fleetscope.sources.tables import Catalog
 
 STATE_COLUMNS = ["ts", "state", "active_at", "value"]
@@ -48,9 +48,9 @@ def alert_status_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     return A.status_error_rate(cat.samples, cat.scrape_grid).select("alertname", *_label_cols(["job"]), *STATE_COLUMNS)
 
 
-def alert_high_error_rate_literal(spark: SparkSession, folder: str, threshold: float = 5.0) -> DataFrame:
+def alert_high_error_rate_literal(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog(spark, folder)
-    return A.high_error_rate_literal(cat.samples, cat.scrape_grid, threshold).select(
+    return A.high_error_rate_literal(cat.samples, cat.scrape_grid).select(
         "alertname", "series_key", *STATE_COLUMNS)
 
 
@@ -91,19 +91,20 @@ def alert_no_logs(spark: SparkSession, folder: str) -> DataFrame:
 # --- history ---------------------------------------------------------------
 
 def rule_pack_alerts(cat: Catalog) -> DataFrame:
-    """The pack's alert rows with labels, stored once per run in the shared
+    """The pack's alert rows with labels, stored for this run in the shared
     folder so that every later stage reads them instead of replanning the
     ten rules."""
     key = "_rule_pack"
     if key not in cat.memo:
-        rows = A.rule_pack(cat.samples, cat.scrape_grid, cat.logs)
-        stored = write_table(rows.select(*A.ALERT_COLUMNS, "labels"), output_path(cat.spark, cat.folder, "alerts"))
+        rows = A.rule_pack(cat.stored_samples, cat.scrape_grid, cat.logs)
+        stored = write_table(rows.select(*A.ALERT_COLUMNS, "labels"), run_path(cat.spark, "alerts"))
         cat.memo[key] = stored
     return cat.memo[key]
 
 
 def alert_rule_pack_history(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_pack_alerts(Catalog(spark, folder)).select(*A.ALERT_COLUMNS)
+    rows = rule_pack_alerts(Catalog(spark, folder)).select(*A.ALERT_COLUMNS)
+    return write_table(rows, output_path(spark, folder, "alerts"))
 
 
 def _last_tick(cat: Catalog) -> Column:
@@ -158,7 +159,7 @@ def _horizon(cat: Catalog) -> Column:
 
 def schedule_notifications(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog(spark, folder)
-    return N.schedule_notifications(_members(cat), _horizon(cat))
+    return N.schedule_notifications(_members(cat), _horizon(cat)).drop("members")
 
 
 def render_notifications(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def container_log_ingest_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def container_log_ingest_strict_time(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog(spark, folder)
-    logs = ingest_container_logs(cat.raw("container_lines"), cat.containers_dim, strict_time=True)
+    logs = ingest_container_logs(cat.raw("container_lines"), cat.raw("containers"), strict_time=True)
     stored = write_daily(logs, output_path(spark, folder, "logs_strict_time"))
     return stored.select("line_id", "ts", "ingest_ts", "container", "level", "day")
 
@@ -72,27 +72,24 @@ def export_json_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     The base fields come first; fields found under ``extra`` (or request
     fields written at top level) are merged on top and win over a base field
     of the same name.  The event time is normalised to ISO-8601 UTC.
-    The lines are also written as a text table in the shared folder.
+    Values keep their JSON type.  The lines are also written as text files by
+    day in the shared folder.
     """
     cat = Catalog(spark, folder)
     logs = cat.logs.filter(F.col("level").isNotNull() | F.col("message").isNotNull())
-    v = parse_json(F.col("line"))
-    all_fields = F.from_json(F.col("line"), "map<string,string>")
-    extra = F.from_json(F.to_json(F.try_variant_get(v, "$.extra", "variant")), "map<string,string>")
-    top = F.map_filter(all_fields, lambda k, _: ~k.isin(*BASE_LOG_FIELDS, "extra"))
-    base_pairs = [F.lit("timestamp"), F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")]
-    for name in BASE_LOG_FIELDS[1:]:
-        base_pairs += [F.lit(name), string_field(v, name)]
-    base = F.map_filter(F.create_map(*base_pairs), lambda _, val: val.isNotNull())
-    empty = F.create_map().cast("map<string,string>")
-    over = F.map_concat(F.coalesce(top, empty), F.map_filter(F.coalesce(extra, empty), lambda k, _: F.lit(True)))
-    # keys set by the extras replace the base value; map_concat rejects duplicates, so drop them first
-    over_dedup = F.map_from_entries(F.array_distinct(F.map_entries(over)))
-    merged = F.map_concat(F.map_filter(base, lambda k, _: ~F.array_contains(F.map_keys(over_dedup), k)), over_dedup)
-    out = logs.withColumn("_v", F.lit(None)).select(
-        "line_id", "container", F.to_json(merged).alias("record")
-    ).filter(is_object(parse_json(F.col("record"))))
-    return out
+    fields = "map<string,variant>"
+    top, extra = (F.coalesce(m, F.create_map().cast(fields)) for m in (
+        F.from_json("line", fields), F.from_json(F.get_json_object("line", "$.extra"), fields)))
+    top = F.map_filter(top, lambda k, _: ~k.isin(*BASE_LOG_FIELDS, "extra"))
+    base = F.map_from_arrays(
+        F.array(*map(F.lit, BASE_LOG_FIELDS)),
+        F.array(F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").cast("variant"),
+                *(string_field(parse_json(F.col("line")), name).cast("variant") for name in BASE_LOG_FIELDS[1:])))
+    over = F.map_concat(F.map_filter(top, lambda k, _: ~F.array_contains(F.map_keys(extra), k)), extra)
+    kept = F.map_filter(base, lambda k, v: v.isNotNull() & ~F.array_contains(F.map_keys(over), k))
+    out = logs.select("line_id", "container", F.to_json(F.map_concat(kept, over)).alias("record"), "day")
+    out.select("record", "day").write.mode("overwrite").partitionBy("day").text(output_path(spark, folder, "json_log_lines"))
+    return out.drop("day")
 
 
 def _matched_logs(logs: DataFrame, matchers, start=None, end=None) -> DataFrame:
@@ -145,7 +142,7 @@ def correlate_logs_metrics(spark: SparkSession, folder: str) -> DataFrame:
     named = cat.logs.filter(F.col("container").isNotNull()).withColumn(
         "service", F.substring_index("container", "-", 1))
     left = log_volume(named, ["service"]).select("service", "minute", F.col("lines").alias("log_lines"), "error_lines")
-    health = service_health(cat.samples, cat.scrape_grid).filter(F.col("request_rate").isNotNull())
+    health = service_health(cat.stored_samples, cat.scrape_grid).filter(F.col("request_rate").isNotNull())
     right = health.groupBy(F.col("job").alias("service"), F.date_trunc("minute", "ts").alias("minute")).agg(
         F.avg("request_rate").alias("mean_request_rate"))
     return left.join(right, ["service", "minute"], "full_outer").select(

@@ -15,6 +15,7 @@ from fleetscope.functions.grid import Grid, micros, to_ts
 from fleetscope.functions.labels import series_key, with_labels
 from fleetscope.operators import series as S
 from fleetscope.operators.requests import latency_histogram, request_counter
+from fleetscope.sources.scrapes import ingest_scrapes
 from fleetscope.sources.sinks import output_path, write_daily, write_table
 from fleetscope.sources.tables import Catalog
 
@@ -26,7 +27,8 @@ def scrape_ingest_daily(spark: SparkSession, folder: str) -> DataFrame:
     do not parse are stored beside them with the reason."""
     cat = Catalog(spark, folder)
     write_table(cat.scrape_rejects, output_path(spark, folder, "scrape_rejects"))
-    return cat.samples.select("metric", "series_key", "labels", "ts", "value", "day")
+    stored = write_daily(cat.samples, output_path(spark, folder, "samples"), order=("metric", "series_key"))
+    return stored.select("metric", "series_key", "labels", "ts", "value", "day")
 
 
 def counter_rate(spark: SparkSession, folder: str, metric: str = "http_requests_total", range_s: float = 300) -> DataFrame:
@@ -164,14 +166,16 @@ def target_scrape_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_metrics_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Each target's latest value of every series rendered as exposition text.
+    """The latest successful scrape of each target as exposition text.
 
     HELP and TYPE lines come from the families declared in the scraped
     bodies; samples are written ``name{labels} value`` with the scrape's own
     job and instance labels left out, as the target would expose them.
     """
     cat = Catalog(spark, folder)
-    scr = cat.raw("scrapes").dropDuplicates(["scrape_id"]).filter(F.col("ok") & F.col("body").isNotNull())
+    good = cat.raw("scrapes").filter(F.col("ok") & F.col("body").isNotNull())
+    last = good.groupBy("target_id").agg(F.max("ts").alias("ts"))
+    scr = good.join(last, ["target_id", "ts"], "left_semi")
     meta = (
         scr.select("target_id", F.explode(F.split("body", "\n")).alias("line"))
         .filter(F.col("line").rlike(r"^# (HELP|TYPE) "))
@@ -183,7 +187,7 @@ def export_metrics_text(spark: SparkSession, folder: str) -> DataFrame:
             F.max(F.when(F.col("kind") == "HELP", F.col("text"))).alias("help"),
             F.max(F.when(F.col("kind") == "TYPE", F.col("text"))).alias("type"))
     )
-    samples = cat.samples.filter(F.col("metric") != "up")
+    samples = ingest_scrapes(scr, cat.raw("targets")).samples.filter(F.col("metric") != "up")
     latest = samples.groupBy("metric", "series_key").agg(
         F.max_by(F.struct("value", "labels"), "ts").alias("_l"))
     targets = cat.raw("targets").select("target_id", "job", "instance")
@@ -203,8 +207,11 @@ def export_metrics_text(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("value") == float("-inf"), F.lit("-Inf")).otherwise(F.col("value").cast("string"))
     line = F.concat(F.col("metric"), F.when(F.size("labels") > 0, F.concat(F.lit("{"), pairs, F.lit("}"))).otherwise(F.lit("")),
                     F.lit(" "), value_text)
-    rows = keyed.select("target_id", family.alias("family"), "metric", line.alias("line"))
-    per_family = rows.groupBy("target_id", "family").agg(F.array_sort(F.collect_list(F.struct("metric", "line"))).alias("_lines"))
+    # Buckets of one histogram series follow each other by rising bound.
+    series = F.to_json(F.array_sort(F.map_entries(F.map_filter("labels", lambda k, _: k != "le"))))
+    bound = F.when(F.col("labels")["le"] == "+Inf", F.lit(float("inf"))).otherwise(F.col("labels")["le"].try_cast("double"))
+    rows = keyed.select("target_id", family.alias("family"), "metric", series.alias("series"), bound.alias("bound"), line.alias("line"))
+    per_family = rows.groupBy("target_id", "family").agg(F.array_sort(F.collect_list(F.struct("metric", "series", "bound", "line"))).alias("_lines"))
     per_family = per_family.join(meta, ["target_id", "family"], "left")
     block = F.concat_ws(
         "\n",
@@ -228,15 +235,15 @@ def apply_retention(spark: SparkSession, folder: str, as_of=None,
     """Rows still inside their retention window; nothing is deleted.
 
     ``as_of`` defaults to the latest ts of each table (a scalar subquery).
-    The filter is a plain range on ``ts`` (and on ``day`` for stored
-    tables), so it prunes partitions.
+    The range covers ``day`` too, so tables stored by day are pruned.
     """
     cat = Catalog(spark, folder)
     logs, samples = cat.logs, cat.samples
 
     def keep(df: DataFrame, days: int) -> DataFrame:
         cut = (df.select(F.max("ts")).scalar() if as_of is None else F.lit(as_of).cast("timestamp"))
-        return df.filter(F.col("ts") >= cut - F.expr(f"INTERVAL {days} DAYS"))
+        oldest = cut - F.expr(f"INTERVAL {days} DAYS")
+        return df.filter((F.col("ts") >= oldest) & (F.col("day") >= F.to_date(oldest)))
 
     kept_logs = keep(logs, log_days).select(
         F.lit("logs").alias("kind"), F.col("line_id").alias("id"), F.lit(None).cast("string").alias("metric"),

@@ -30,8 +30,7 @@ def dash_null(c: Column) -> Column:
 def ingest_access_logs(lines: DataFrame) -> DataFrame:
     v = F.col("_v")
     recs = (
-        lines.filter(F.col("line").contains('"uri"'))  # cheap pre-filter before JSON parsing
-        .withColumn("_v", parse_json(F.col("line")))
+        lines.withColumn("_v", parse_json(F.col("line")))
         .filter(is_object(v) & string_field(v, "time").isNotNull() & string_field(v, "uri").isNotNull() & is_number(v, "status"))
         .dropDuplicates(["line_id"])
     )

@@ -15,11 +15,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.labels import series_key
-from fleetscope.sources.tables import spread
 
 # metric name, optional {labels}, value, optional integer millisecond timestamp
 _NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
@@ -30,6 +29,9 @@ _LABELS_OK = r"^[ \t]*(?:" + _PAIR + r"[ \t]*(?:,[ \t]*" + _PAIR + r"[ \t]*)*,?[
 _PAIR_EXTRACT = r'([a-zA-Z_][a-zA-Z0-9_]*)[ \t]*=[ \t]*"((?:[^"\\]|\\.)*)"'
 _VALUE_OK = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[Ii]nf|Infinity)$|^(?:NaN|nan)$"
 
+# Explicit timestamps beyond the year 9999 are rejected.
+LAST_MILLI = 253402300799999
+
 SAMPLE_COLUMNS = ["metric", "series_key", "labels", "ts", "value"]
 
 
@@ -58,6 +60,15 @@ def _parse_value(col):
 
 
 
+def free_names(names: Column, static: Column) -> Column:
+    """Scraped label names with those of the target's own labels renamed:
+    ``exported_`` goes in front until the name is free."""
+    own = F.array_union(F.array(F.lit("job"), F.lit("instance")), static)
+    taken = F.array_union(own, names)
+    tries = lambda name: F.transform(F.sequence(F.lit(1), F.size(taken) + 1), lambda n: F.concat(F.repeat(F.lit("exported_"), n), name))
+    return F.transform(names, lambda name: F.when(
+        F.array_contains(own, name), F.filter(tries(name), lambda free: ~F.array_contains(taken, free))[0]).otherwise(name))
+
 
 def target_static_labels(targets: DataFrame) -> DataFrame:
     """target_id with its static labels minus job and instance."""
@@ -72,7 +83,7 @@ def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
     # deduplicated up front (that would shuffle every body): their samples
     # collapse in the per-series, per-instant reduction below, and their
     # rejects are deduplicated by (scrape_id, line position).
-    scr = spread(scrapes).join(target_static_labels(targets), "target_id", "left")
+    scr = scrapes.join(target_static_labels(targets), "target_id", "left")
     scr = scr.withColumn("static", F.coalesce("static", F.create_map().cast("map<string,string>")))
     own = F.create_map(F.lit("job"), F.col("job"), F.lit("instance"), F.col("instance"))
 
@@ -92,11 +103,15 @@ def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
         .withColumn("lbl", F.regexp_extract("line", _LINE, 2))
         .withColumn("raw_value", F.regexp_extract("line", _LINE, 3))
         .withColumn("raw_ts", F.regexp_extract("line", _LINE, 4))
+        .withColumn("names", free_names(F.expr(f"regexp_extract_all(lbl, '{_sql(_PAIR_EXTRACT)}', 1)"), F.map_keys("static")))
         .withColumn(
             "reason",
             F.when(F.col("metric") == "", F.lit("unparsable line"))
             .when(~F.col("lbl").rlike(_LABELS_OK), F.lit("bad labels"))
-            .when(~F.col("raw_value").rlike(_VALUE_OK), F.lit("bad value")),
+            .when(F.size("names") > F.size(F.array_distinct("names")), F.lit("repeated label"))
+            .when(~F.col("raw_value").rlike(_VALUE_OK), F.lit("bad value"))
+            .when((F.col("raw_ts") != "") & ~F.coalesce(F.col("raw_ts").try_cast("long").between(-LAST_MILLI, LAST_MILLI), F.lit(False)),
+                  F.lit("bad timestamp")),
         )
     )
     rejects = (
@@ -106,17 +121,12 @@ def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
     )
 
     good = lines.filter(F.col("reason").isNull())
-    names = F.expr(f"regexp_extract_all(lbl, '{_sql(_PAIR_EXTRACT)}', 1)")
     values = F.transform(F.expr(f"regexp_extract_all(lbl, '{_sql(_PAIR_EXTRACT)}', 2)"), unescape_label_value)
-    reserved = F.array_union(F.array(F.lit("job"), F.lit("instance")), F.map_keys("static"))
-    scraped = F.transform_keys(
-        F.map_from_arrays(names, values),
-        lambda k, v: F.when(F.array_contains(reserved, k), F.concat(F.lit("exported_"), k)).otherwise(k),
-    )
+    scraped = F.map_from_arrays("names", values)
     samples = good.select(
         "metric",
         F.map_concat(scraped, "static", own).alias("labels"),
-        F.when(F.col("raw_ts") != "", F.timestamp_millis(F.col("raw_ts").cast("long"))).otherwise(F.col("ts")).alias("ts"),
+        F.when(F.col("raw_ts") != "", F.timestamp_millis(F.col("raw_ts").try_cast("long"))).otherwise(F.col("ts")).alias("ts"),
         _parse_value(F.col("raw_value")).alias("value"),
     )
     all_samples = samples.unionByName(up).withColumn("series_key", series_key("labels"))

@@ -2,13 +2,14 @@
 
 Day-partitioned tables are written with dynamic partition overwrite, so a
 rerun replaces exactly the days it covers and leaves the others alone.
-Rows are sorted by day within each task first, so a task keeps one open
-file at a time instead of one per day.
+Rows are dealt out by day first, in parts of even size, so the number of files
+follows the amount of data, and sorted, so readers can skip by the sort columns.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,17 @@ def output_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{tag}/{name}"
 
 
-def write_daily(df: DataFrame, path: str, day_col: str = "day") -> DataFrame:
-    """Write ``df`` partitioned by ``day_col``; return the stored table."""
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new place for a table that only the current run reads."""
+    return f"{shared_dir(spark)}/runs/{uuid.uuid4().hex}/{name}"
+
+
+def write_daily(df: DataFrame, path: str, day_col: str = "day", order: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` partitioned by ``day_col``, sorted by ``order`` within each
+    file; return the stored table."""
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.sortWithinPartitions(day_col).write.mode("overwrite").partitionBy(day_col).parquet(path)
+    df.hint("rebalance", day_col).sortWithinPartitions(day_col, *order).write.mode("overwrite").partitionBy(day_col).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -19,39 +19,11 @@ RAW_TABLES = (
     "probes", "deploy_log", "images", "entities", "create_bodies",
 )
 
-# Dimension tables are broadcast only when their row count is under this.
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = f"{folder.rstrip('/')}/{name}.parquet"
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the side's row count.
-
-    Beyond the limit the plain DataFrame is returned and Spark plans a
-    shuffle join, so the broadcast never grows with the fact table.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session has
-    task slots (one large row group) before per-row parsing work.
-
-    A scan of a large table already has many partitions and passes through
-    untouched, so this never adds a shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 class Catalog:
     """Raw and derived tables of one data folder."""
 
@@ -74,28 +46,23 @@ class Catalog:
         raise AttributeError(name)
 
     @cached_property
-    def targets_dim(self) -> DataFrame:
-        return broadcast_if_small(self.raw("targets"))
-
-    @cached_property
-    def containers_dim(self) -> DataFrame:
-        return broadcast_if_small(self.raw("containers"))
+    def samples(self) -> DataFrame:
+        """Samples parsed from the scrape bodies.  Nothing is written, and a
+        filter on ``metric`` applies before labels are parsed and shuffled."""
+        from fleetscope.sources.scrapes import ingest_scrapes
+        return ingest_scrapes(self.raw("scrapes"), self.raw("targets")).samples.withColumn("day", F.to_date("ts"))
 
     @cached_property
-    def samples(self) -> DataFrame:
-        """Parsed samples, written once per run as the day-partitioned
-        samples table in the shared folder and read back, so every rule and
-        board of the run scans Parquet instead of re-parsing the bodies."""
-        from fleetscope.sources.scrapes import SAMPLE_COLUMNS, ingest_scrapes
-        from fleetscope.sources.sinks import output_path, write_daily
-        parsed = ingest_scrapes(self.raw("scrapes"), self.targets_dim).samples.withColumn("day", F.to_date("ts"))
-        stored = write_daily(parsed, output_path(self.spark, self.folder, "samples"))
-        return stored.select(*SAMPLE_COLUMNS, "day")
+    def stored_samples(self) -> DataFrame:
+        """The samples written once, to a table of this run only, for jobs
+        that read many metrics.  No other run replaces it."""
+        from fleetscope.sources.sinks import run_path, write_daily
+        return write_daily(self.samples, run_path(self.spark, "samples"), order=("metric", "series_key"))
 
     @cached_property
     def scrape_rejects(self) -> DataFrame:
         from fleetscope.sources.scrapes import ingest_scrapes
-        return ingest_scrapes(self.raw("scrapes"), self.targets_dim).rejects
+        return ingest_scrapes(self.raw("scrapes"), self.raw("targets")).rejects
 
     @cached_property
     def scrape_grid(self):
@@ -112,7 +79,7 @@ class Catalog:
     @cached_property
     def logs(self) -> DataFrame:
         from fleetscope.sources.container_logs import ingest_container_logs
-        return ingest_container_logs(self.raw("container_lines"), self.containers_dim)
+        return ingest_container_logs(self.raw("container_lines"), self.raw("containers"))
 
     @cached_property
     def requests(self) -> DataFrame:

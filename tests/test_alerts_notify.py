@@ -3,10 +3,11 @@
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from fleetscope.functions.grid import SECOND
-from fleetscope.operators.alerts import Rule, alert_states
-from fleetscope.operators.notify import _schedule_group
+from fleetscope.operators.alerts import RULES, Rule, alert_states
+from fleetscope.operators.notify import _schedule_group, render_annotations, render_notifications, schedule_notifications
 
 T0 = 1_699_999_995  # seconds, an epoch multiple of 15
 
@@ -21,7 +22,7 @@ def test_alert_states_pending_then_firing_and_gap_restarts(spark):
         [({"job": "api"}, at(t), 1.0) for t in ticks] + [({"job": "db"}, at(0), 2.0)],
         "labels map<string,string>, ts timestamp, value double",
     )
-    rows = alert_states(cond, Rule("TestRule", "warning", 30), 15 * SECOND).collect()
+    rows = alert_states(cond, Rule("TestRule", "warning", 30, "load", 0), 15 * SECOND).collect()
     api = sorted((r.ts, r.state, r.active_at) for r in rows if r.labels["job"] == "api")
     assert [(t, s) for t, s, _ in api] == [
         (at(0), "pending"), (at(15), "pending"), (at(30), "firing"), (at(45), "firing"),
@@ -35,7 +36,7 @@ def test_alert_states_pending_then_firing_and_gap_restarts(spark):
 
 def schedule(members, repeat_s, horizon_s):
     pdf = pd.DataFrame({
-        "receiver": "r", "group_key": "g", "repeat_s": repeat_s,
+        "receiver": "r", "group_key": "g", "repeat_s": repeat_s, "member": [f"m{i}" for i in range(len(members))],
         "fired_us": [f * SECOND for f, _ in members],
         "resolved_us": [float("nan") if r is None else float(r * SECOND) for _, r in members],
         "horizon_us": horizon_s * SECOND,
@@ -61,3 +62,28 @@ def test_schedule_new_member_joins_at_next_flush():
 def test_schedule_stops_at_horizon_for_open_members():
     got = schedule([(0, None)], 300, 700)
     assert [t for t, *_ in got] == [30, 330, 630]
+
+
+def test_messages_list_the_members_of_their_send(spark):
+    key = '{"alertname":"DiskSpaceLow","instance":"h%d"}'
+    members = spark.createDataFrame(
+        [("r", "g", 14_400, "DiskSpaceLow", key % i, "warning", at(fired), at(gone)) for i, fired, gone in ((1, 0, 200), (2, 60, 5000))],
+        "receiver string, group_key string, repeat_s long, alertname string, series_key string, severity string, fired_at timestamp, resolved_at timestamp")
+    alerts = members.select("alertname", "series_key", F.col("fired_at").alias("ts"), F.lit(20.0).alias("value"))
+    sends = schedule_notifications(members, F.lit(at(700)))
+    rows = render_notifications(sends, members, render_annotations(alerts)).orderBy("ts").collect()
+    for row in rows:
+        assert row.body.count("Summary: ") == row.firing + row.resolved
+    assert len(rows) >= 2 and "h2" in rows[-1].body
+
+
+def test_every_rule_tells_its_value_and_labels(spark):
+    rows = [(r.alertname, {"job": "api", "instance": "h1:9"}, 90.5) for r in RULES] + [("Other", {}, 1234.56)]
+    found = render_annotations(spark.createDataFrame(rows, "alertname string, labels map<string,string>, value double"), runbooks={"Other": "x"})
+    told = {r.alertname: r for r in found.collect()}
+    assert len(told) == len(RULES) + 1
+    for name, row in told.items():
+        assert row.value_text in row.description and name in row.summary
+        assert name == "Other" or ("job api" in row.summary and "instance h1:9" in row.description)
+    assert told["HighLatency"].value_text == "1m 30.5s" or told["HighLatency"].value_text.startswith("1m 30")
+    assert told["Other"].runbook == "x" and told["HighLatency"].runbook is None

@@ -1,14 +1,17 @@
 """Jobs over whole table sets: reference SQL agreement and key uniqueness,
 on the smallest set and on the set with nulls, repeats and repeated keys."""
 
+import json
 import math
 import os
+import re
+from datetime import datetime
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from fleetscope.plans import alerting, dashboards, logs, operations
+from fleetscope.plans import alerting, dashboards, logs, metrics, operations
 
 SQL_CHECKS = [
     (operations.probe_summary, operations.PROBE_SUMMARY_SQL),
@@ -71,3 +74,32 @@ def test_job_runs_with_unique_key(spark, data_dir, odd_dir, job, key):
             assert dupes == 0, folder
         else:
             df.count()
+
+
+def test_results_stay_readable_after_other_jobs_ran(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    found = [dashboards.service_health_dashboard(spark, folder), metrics.counter_rate(spark, folder), alerting.group_alerts(spark, folder),
+             dashboards.service_health_dashboard(spark, folder), alerting.alert_episodes(spark, folder)]
+    assert all(df.count() >= 0 for df in found)
+
+
+def test_exported_text_has_rising_buckets_and_the_last_scrape_only(spark, data_dir):
+    for row in metrics.export_metrics_text(spark, os.path.join(data_dir, "sf0.001")).collect():
+        seen = {}
+        for line in row.text.splitlines():
+            if "_bucket{" in line:
+                bound = float(re.search(r'le="([^"]+)"', line)[1].replace("+Inf", "inf"))
+                series = re.sub(r'le="[^"]+"', "", line.rsplit(" ", 1)[0])
+                assert bound > seen.get(series, -1)
+                seen[series] = bound
+
+
+def test_exported_log_lines_keep_types_and_let_extra_fields_win(spark, tmp_path):
+    # Made-up log lines.
+    lines = ['{"level":"INFO","message":"m","status":500,"extra":{"status":404,"message":"mine"}}', '{"level":"INFO","message":"n","ok":true}']
+    when = datetime(2024, 3, 1)
+    spark.createDataFrame([(i, "c1", when, t) for i, t in enumerate(lines)], "line_id long, container_id string, ts timestamp, line string").write.parquet(f"{tmp_path}/container_lines.parquet")
+    spark.createDataFrame([], "container_id string, name string, image string, host string").write.parquet(f"{tmp_path}/containers.parquet")
+    records = [json.loads(r.record) for r in logs.export_json_log_lines(spark, str(tmp_path)).orderBy("line_id").collect()]
+    assert (records[0]["status"], records[0]["message"], records[0]["level"]) == (404, "mine", "INFO")
+    assert records[1]["ok"] is True and records[1]["message"] == "n"

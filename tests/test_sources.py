@@ -61,3 +61,17 @@ def test_ingest_deploy_log_drops_malformed_and_repeats(spark):
     df = spark.createDataFrame(lines, "line_id bigint, host string, line string")
     got = sorted((r.env, r.result, r.service, r.image, r.deploy_id) for r in ingest_deploy_log(df).collect())
     assert got == [("prod", "SUCCESS", "api", "api:1", 11), ("staging", "FAILED", None, None, None)]
+
+
+def test_odd_lines_are_rejected_or_renamed_one_by_one(spark):
+    # A made-up body: a clash with a taken name, a repeated label, a timestamp out of range.
+    body = 'a{job="x",exported_job="y"} 1\nb{k="1",k="2"} 1\nc 1 99999999999999999999\nd 1 9999999999999999\ne 5'
+    scrapes = spark.createDataFrame(
+        [(1, 7, "api", "h", TS, True, 0.1, body)],
+        "scrape_id bigint, target_id bigint, job string, instance string, ts timestamp, ok boolean, duration_s double, body string")
+    targets = spark.createDataFrame([(7, {"env": "prod"})], "target_id bigint, labels map<string,string>")
+    out = ingest_scrapes(scrapes, targets)
+    samples = {r.metric: r.labels for r in out.samples.collect()}
+    assert set(samples) == {"up", "a", "e"}
+    assert samples["a"] == {"job": "api", "instance": "h", "env": "prod", "exported_job": "y", "exported_exported_job": "x"}
+    assert sorted(r.reason for r in out.rejects.collect()) == ["bad timestamp", "bad timestamp", "repeated label"]

@@ -22,8 +22,9 @@ from fleetscope.functions.labels import series_key
 
 # metric name, optional {labels}, value, optional integer millisecond timestamp
 _NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
-_QUOTED = r'"(?:[^"\\]|\\.)*"'
-_LINE = r"^(" + _NAME + r")(?:\{((?:[^\"}\\]|" + _QUOTED + r")*)\})?[ \t]+(\S+)(?:[ \t]+(-?[0-9]+))?[ \t]*$"
+# Possessive, so that a long line is read once
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_LINE = r"^(" + _NAME + r")(?:\{((?:[^\"}\\]++|" + _QUOTED + r")*+)\})?[ \t]+(\S+)(?:[ \t]+(-?[0-9]+))?[ \t]*$"
 _PAIR = r"[a-zA-Z_][a-zA-Z0-9_]*[ \t]*=[ \t]*" + _QUOTED
 _LABELS_OK = r"^[ \t]*(?:" + _PAIR + r"[ \t]*(?:,[ \t]*" + _PAIR + r"[ \t]*)*,?[ \t]*)?$"
 _PAIR_EXTRACT = r'([a-zA-Z_][a-zA-Z0-9_]*)[ \t]*=[ \t]*"((?:[^"\\]|\\.)*)"'
@@ -47,7 +48,7 @@ def unescape_label_value(col):
     c = F.regexp_replace(col, r"\\\\", hold)
     c = F.regexp_replace(c, r'\\"', '"')
     c = F.regexp_replace(c, r"\\n", "\n")
-    return F.regexp_replace(c, hold, "\\\\")
+    return F.when(F.contains(col, F.lit("\\")), F.regexp_replace(c, hold, "\\\\")).otherwise(col)
 
 
 def _parse_value(col):
@@ -66,8 +67,9 @@ def free_names(names: Column, static: Column) -> Column:
     own = F.array_union(F.array(F.lit("job"), F.lit("instance")), static)
     taken = F.array_union(own, names)
     tries = lambda name: F.transform(F.sequence(F.lit(1), F.size(taken) + 1), lambda n: F.concat(F.repeat(F.lit("exported_"), n), name))
-    return F.transform(names, lambda name: F.when(
+    renamed = F.transform(names, lambda name: F.when(
         F.array_contains(own, name), F.filter(tries(name), lambda free: ~F.array_contains(taken, free))[0]).otherwise(name))
+    return F.when(F.arrays_overlap(own, names), renamed).otherwise(names)
 
 
 def target_static_labels(targets: DataFrame) -> DataFrame:
@@ -114,6 +116,10 @@ def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
                   F.lit("bad timestamp")),
         )
     )
+    # Filters stop at a generator.  Otherwise Spark would copy the parsing into
+    # each filter on its results and parse every line several times.
+    lines = lines.select("scrape_id", "pos", "line", "ts", "job", "instance", "static", F.inline(F.array(
+        F.struct("metric", "lbl", "names", "raw_value", "raw_ts", "reason"))))
     rejects = (
         lines.filter(F.col("reason").isNotNull())
         .dropDuplicates(["scrape_id", "pos"])

@@ -214,18 +214,32 @@ def silent_ticks(logs: DataFrame, grid: Grid, window_s: int = 300) -> DataFrame:
     return ticks.join(covered, "_t", "left_anti").select(to_ts(F.col("_t")).alias("ts"))
 
 
+def from_containers(logs: DataFrame) -> DataFrame:
+    """Log lines that carry a container label."""
+    return logs.filter(F.col("container").isNotNull() & (F.col("container") != ""))
+
+
 def no_logs(logs: DataFrame, rule: Rule = NO_LOGS, step: int = 15 * SECOND) -> DataFrame:
     """Fleet-wide silence: no container line in the trailing five minutes."""
-    with_container = logs.filter(F.col("container").isNotNull() & (F.col("container") != ""))
-    grid = Grid.covering(with_container, "ts", step)
-    cond = silent_ticks(with_container, grid).select(
+    with_container = from_containers(logs)
+    return silence(with_container, Grid.covering(with_container, "ts", step), rule)
+
+
+def silence(lines: DataFrame, grid: Grid, rule: Rule = NO_LOGS) -> DataFrame:
+    """Alert rows of the ticks of ``grid`` that no line of ``lines`` reaches."""
+    cond = silent_ticks(lines, grid).select(
         F.create_map().cast("map<string,string>").alias("labels"), "ts", F.lit(1.0).alias("value")
     )
-    return alert_states(cond, rule, step)
+    return alert_states(cond, rule, grid.step)
 
 
 def rule_pack(samples: DataFrame, grid: Grid, logs: DataFrame) -> DataFrame:
     """All ten rules, one alert table (``ALERT_COLUMNS`` plus ``labels``)."""
+    return metric_rules(samples, grid).unionByName(no_logs(logs, step=grid.step))
+
+
+def metric_rules(samples: DataFrame, grid: Grid) -> DataFrame:
+    """The nine rules of the pack that read samples."""
     parts = [
         service_down(samples, grid),
         container_restarts(samples, grid),
@@ -236,7 +250,6 @@ def rule_pack(samples: DataFrame, grid: Grid, logs: DataFrame) -> DataFrame:
         high_memory(samples, grid),
         disk_low(samples, grid),
         disk_critical(samples, grid),
-        no_logs(logs, step=grid.step),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -244,6 +257,53 @@ def rule_pack(samples: DataFrame, grid: Grid, logs: DataFrame) -> DataFrame:
     return out
 
 
+RUNS_SCHEMA = "alertname string, series_key string, active_at timestamp, last_ts timestamp, new boolean, fired boolean"
+
+
+def follow_runs(alerts: DataFrame, before: DataFrame, grid: Grid) -> DataFrame:
+    """Runs of condition ticks in ``grid``, joined to those left open before it.
+
+    ``alerts`` has the alert rows of ``grid`` alone, ``before`` the result of
+    this function for the grid that ended one step earlier.  ``new`` tells that
+    a run began in this grid, ``fired`` that it fired before it.  A run that
+    was open and does not go on is kept with its old ``last_ts``.
+    """
+    start = to_ts(F.lit(grid.start))
+    previous = to_ts(F.lit(grid.start - grid.step))
+    runs = alerts.groupBy("alertname", "series_key", F.col("active_at").alias("_from")).agg(F.max("ts").alias("_to"))
+    open_runs = before.filter(F.col("last_ts") == previous).select(
+        "alertname", "series_key", start.alias("_from"), "active_at",
+        (F.col("fired") | (fires_at(grid.step) <= F.col("last_ts"))).alias("fired"))
+    return runs.join(open_runs, ["alertname", "series_key", "_from"], "full").select(
+        "alertname", "series_key",
+        F.coalesce("active_at", "_from").alias("active_at"),
+        F.coalesce("_to", previous).alias("last_ts"),
+        F.col("active_at").isNull().alias("new"),
+        F.coalesce("fired", F.lit(False)).alias("fired"),
+    )
+
+
+def fires_at(step: int) -> Column:
+    """First tick at which a run has lasted as long as its rule asks."""
+    holds = F.create_map(*[F.lit(x) for r in RULES for x in (r.alertname, -(-r.hold_s * SECOND // step) * step)])
+    return to_ts(micros("active_at") + holds[F.col("alertname")])
+
+
+def transitions(runs: DataFrame, grid: Grid) -> DataFrame:
+    """What changed in ``grid``: ``pending`` where a run begins, ``firing`` once
+    it has held long enough, ``resolved`` one step after its last tick if a
+    tick of the grid lacks the condition."""
+    fire = fires_at(grid.step)
+    changes = F.array(
+        F.when(F.col("new"), F.struct(F.col("active_at").alias("ts"), F.lit("pending").alias("transition"))),
+        F.when(~F.col("fired") & (fire <= F.col("last_ts")), F.struct(fire.alias("ts"), F.lit("firing").alias("transition"))),
+        F.when(F.col("last_ts") < to_ts(F.lit(grid.end)), F.struct(
+            to_ts(micros("last_ts") + F.lit(grid.step)).alias("ts"), F.lit("resolved").alias("transition"))),
+    )
+    return runs.select("alertname", "series_key", "active_at", F.inline(F.array_compact(changes))).select(
+        "alertname", "series_key", "ts", "transition", "active_at")
+
+
 def episodes(alerts: DataFrame, last_tick: Column, step: int = 15 * SECOND) -> DataFrame:
     """One row per run of an identity that fired at least once.
 

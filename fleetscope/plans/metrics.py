@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.grid import Grid, micros, to_ts
 from fleetscope.functions.labels import series_key, with_labels
 from fleetscope.operators import series as S
-from fleetscope.operators.requests import latency_histogram, request_counter
+from fleetscope.operators.requests import latency_histogram, request_counter, request_increments
 from fleetscope.sources.scrapes import ingest_scrapes
 from fleetscope.sources.sinks import output_path, write_daily, write_table
 from fleetscope.sources.tables import Catalog
@@ -257,6 +257,7 @@ def request_metrics_from_access_logs(spark: SparkSession, folder: str) -> DataFr
     cat = Catalog(spark, folder)
     reqs = cat.requests.filter(F.col("ts").isNotNull())
     grid = Grid.covering(reqs, "ts")
-    counters = request_counter(reqs, grid)
-    hist = latency_histogram(reqs, grid)
+    increments = request_increments(reqs, grid)
+    counters = request_counter(increments, grid)
+    hist = latency_histogram(increments, grid)
     return counters.unionByName(hist).select(*VECTOR_COLUMNS)

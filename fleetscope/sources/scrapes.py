@@ -39,7 +39,7 @@ SAMPLE_COLUMNS = ["metric", "series_key", "labels", "ts", "value"]
 @dataclass
 class ScrapeIngest:
     samples: DataFrame  # metric, series_key, labels, ts, value
-    rejects: DataFrame  # scrape_id, line, reason
+    rejects: DataFrame  # scrape_id, pos (line number in the body), line, reason
 
 
 def unescape_label_value(col):
@@ -123,7 +123,7 @@ def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
     rejects = (
         lines.filter(F.col("reason").isNotNull())
         .dropDuplicates(["scrape_id", "pos"])
-        .select("scrape_id", "line", "reason")
+        .select("scrape_id", "pos", "line", "reason")
     )
 
     good = lines.filter(F.col("reason").isNull())
@@ -136,11 +136,14 @@ def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
         _parse_value(F.col("raw_value")).alias("value"),
     )
     all_samples = samples.unionByName(up).withColumn("series_key", series_key("labels"))
-    # One row per series and instant; among equal instants the larger value wins.
-    deduped = all_samples.groupBy("metric", "series_key", "ts").agg(
+    return ScrapeIngest(one_per_instant(all_samples), rejects)
+
+
+def one_per_instant(samples: DataFrame) -> DataFrame:
+    """One row per series and instant; among equal instants the larger value wins."""
+    return samples.groupBy("metric", "series_key", "ts").agg(
         F.any_value("labels").alias("labels"), F.max("value").alias("value")
-    )
-    return ScrapeIngest(deduped.select(*SAMPLE_COLUMNS), rejects)
+    ).select(*SAMPLE_COLUMNS)
 
 
 def _sql(pattern: str) -> str:

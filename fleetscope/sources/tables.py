@@ -62,7 +62,7 @@ class Catalog:
     @cached_property
     def scrape_rejects(self) -> DataFrame:
         from fleetscope.sources.scrapes import ingest_scrapes
-        return ingest_scrapes(self.raw("scrapes"), self.raw("targets")).rejects
+        return ingest_scrapes(self.raw("scrapes"), self.raw("targets")).rejects.drop("pos")
 
     @cached_property
     def scrape_grid(self):

@@ -283,6 +283,14 @@ def follow_runs(alerts: DataFrame, before: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def with_run(alerts: DataFrame, runs: DataFrame, step: int) -> DataFrame:
+    """Alert rows of one grid with the start and state of their whole run."""
+    of_run = runs.select("alertname", "series_key", "active_at", "last_ts")
+    rows = alerts.drop("active_at", "state").join(of_run, ["alertname", "series_key"])
+    state = F.when(F.col("ts") >= fires_at(step), F.lit("firing")).otherwise(F.lit("pending"))
+    return rows.filter(F.col("ts").between(F.col("active_at"), F.col("last_ts"))).withColumn("state", state).drop("last_ts")
+
+
 def fires_at(step: int) -> Column:
     """First tick at which a run has lasted as long as its rule asks."""
     holds = F.create_map(*[F.lit(x) for r in RULES for x in (r.alertname, -(-r.hold_s * SECOND // step) * step)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.grid import SECOND, Grid
 from fleetscope.operators import alerts as A
+from fleetscope.operators import notify as N
 from fleetscope.operators.requests import latency_histogram, request_counter, request_increments
 from fleetscope.operators.series import counter_rate
 from fleetscope.sources.access_logs import ingest_access_logs
@@ -107,3 +108,34 @@ def test_ticks_close_behind_the_watermark():
     # 120 s behind 300 s is 180 s: a row at exactly 180 s may still arrive
     grid = newly_closed(None, 7 * SECOND, 300 * SECOND)
     assert (grid.start, grid.end) == (15 * SECOND, 165 * SECOND)
+
+
+def test_notification_periods(spark):
+    at = lambda s: None if s is None else dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
+    # the third alert comes while the group may still report the first two; the
+    # fourth after it has ended; the last while the fourth is still open
+    spans = [(0, 100), (50, 400), (700, 800), (1200, None), (9000, 9100)]
+    members = spark.createDataFrame(
+        [("r", "g", 14_400, f"s{i}", at(a), at(b)) for i, (a, b) in enumerate(spans)],
+        "receiver string, group_key string, repeat_s long, series_key string, fired_at timestamp, resolved_at timestamp")
+    rows = N.with_periods(members).orderBy("fired_at").collect()
+    assert [r.period for r in rows] == [0, 0, 0, 1, 1]
+    assert rows[0].period_end == at(800).replace(tzinfo=None) and rows[3].period_end is None
+    whole = [tuple(r) for r in N._schedule_group(members.select(
+        "receiver", "group_key", "repeat_s", N.member_id().alias("member"), F.unix_micros("fired_at").alias("fired_us"),
+        F.unix_micros("resolved_at").cast("double").alias("resolved_us"), F.lit(at(20_000)).alias("h"),
+    ).withColumn("horizon_us", F.unix_micros("h")).toPandas())[["status", "firing", "resolved"]].itertuples(index=False)]
+    split = N.schedule_notifications(members, F.lit(at(20_000))).orderBy("ts").select("status", "firing", "resolved")
+    assert [tuple(r) for r in split.collect()] == whole
+    assert {r.series_key for r in N.unfinished(members, F.lit(at(5000))).collect()} == {"s3", "s4"}
+
+
+def test_messages_are_sent_once_across_stops(spark, data_dir):
+    once, parts = tempfile.mkdtemp(prefix="live-"), tempfile.mkdtemp(prefix="live-")
+    containers = read_table(spark, f"{data_dir}/sf0.001", "containers")
+    start = lambda root: lambda s: live_alerts.start_silence_alerts(s, containers, root)
+    _in_parts(spark, data_dir, "container_lines", [], start(once))
+    _in_parts(spark, data_dir, "container_lines", [0.45, 0.6], start(parts))
+    want, got = (sorted(map(str, spark.read.parquet(f"{root}/outbox").select("ts", "status", "firing", "resolved", "body").collect()))
+                 for root in (once, parts))
+    assert want and got == want

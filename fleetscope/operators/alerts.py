@@ -15,6 +15,7 @@ into one alert table.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,26 +53,38 @@ RULES = (SERVICE_DOWN, CONTAINER_RESTARTS, HIGH_ERROR_RATE, CRITICAL_ERROR_RATE,
 
 
 def alert_states(cond: DataFrame, rule: Rule, step: int) -> DataFrame:
-    """Pending/firing rows from condition rows.
+    """Pending/firing rows of one rule from its condition rows, which have
+    ``labels`` (result labels), ``ts`` (a tick) and ``value``."""
+    return run_states(cond.select("labels", "ts", "value", *_rule_columns(rule)), step)
+
+
+def _rule_columns(rule: Rule) -> list[Column]:
+    return [F.lit(rule.alertname).alias("alertname"), F.lit(rule.severity).alias("severity"),
+            F.lit(rule.hold_s * SECOND).cast("long").alias("_hold")]
+
+
+def conditions(vector: DataFrame, *rules: Rule) -> DataFrame:
+    """Rows of a labelled vector beyond the limit of each rule.  Rules on one
+    vector share its computation."""
+    hits = F.array(*[F.when(_passes(F.col("value"), r), F.struct(*_rule_columns(r))) for r in rules])
+    return vector.select("labels", "ts", "value", F.inline(F.array_compact(hits)))
+
+
+def run_states(cond: DataFrame, step: int) -> DataFrame:
+    """Pending/firing rows from the condition rows of any number of rules.
 
-    ``cond`` has ``labels`` (result labels), ``ts`` (a tick) and ``value``.
     The identity is the labels plus alertname and severity (rule labels
     win); rows keep ``labels`` for callers that report single labels.
     """
-    ident = with_labels({"alertname": rule.alertname, "severity": rule.severity}, "labels")
-    c = cond.select(ident.alias("labels"), "ts", "value").withColumn("series_key", series_key("labels"))
-    us = micros("ts")
+    ident = with_labels({"alertname": F.col("alertname"), "severity": F.col("severity")}, "labels")
+    c = cond.withColumn("labels", ident).withColumn("series_key", series_key("labels"))
     by_id = Window.partitionBy("series_key").orderBy("ts")
-    c = c.withColumn("_run", (us / F.lit(step)).cast("long") - F.row_number().over(by_id))
+    c = c.withColumn("_run", (micros("ts") / F.lit(step)).cast("long") - F.row_number().over(by_id))
     run = Window.partitionBy("series_key", "_run")
     c = c.withColumn("active_at", F.min("ts").over(run))
-    held = micros("ts") - micros("active_at") >= F.lit(rule.hold_s * SECOND)
+    held = micros("ts") - micros("active_at") >= F.col("_hold")
     return c.select(
-        F.lit(rule.alertname).alias("alertname"),
-        F.lit(rule.severity).alias("severity"),
-        "series_key",
-        "labels",
-        "ts",
+        "alertname", "severity", "series_key", "labels", "ts",
         F.when(held, F.lit("firing")).otherwise(F.lit("pending")).alias("state"),
         "active_at",
         F.col("value").cast("double").alias("value"),
@@ -89,16 +102,21 @@ def _passes(value: Column, rule: Rule) -> Column:
 
 # --- the rules ---------------------------------------------------------------
 
+def down(samples: DataFrame, grid: Grid) -> DataFrame:
+    """Targets whose last scrape failed."""
+    return _with_labels(instant_vector(samples, grid, 300, metric="up").filter(F.col("value") == 0))
+
+
 def service_down(samples: DataFrame, grid: Grid, rule: Rule = SERVICE_DOWN) -> DataFrame:
-    up = _with_labels(instant_vector(samples, grid, 300, metric="up"))
-    cond = up.filter(F.col("value") == 0)
-    return alert_states(cond, rule, grid.step)
+    return alert_states(down(samples, grid), rule, grid.step)
+
+
+def restart_rate(samples: DataFrame, grid: Grid) -> DataFrame:
+    return _with_labels(counter_rate(samples, grid, 600, metric="container_restarts_total"))
 
 
 def container_restarts(samples: DataFrame, grid: Grid, rule: Rule = CONTAINER_RESTARTS) -> DataFrame:
-    rate = counter_rate(samples, grid, 600, metric="container_restarts_total")
-    cond = _with_labels(rate.filter(_passes(F.col("value"), rule)))
-    return alert_states(cond, rule, grid.step)
+    return run_states(conditions(restart_rate(samples, grid), rule), grid.step)
 
 
 def error_share(samples: DataFrame, grid: Grid, metric: str = "http_requests_total", status_label: str = "status_code") -> DataFrame:
@@ -112,13 +130,15 @@ def error_share(samples: DataFrame, grid: Grid, metric: str = "http_requests_tot
     return agg.select("job", "ts", (F.lit(100.0) * safe_divide(F.col("_err"), F.col("_all"))).alias("value"))
 
 
+def labelled(vector: DataFrame, name: str) -> DataFrame:
+    """A vector by one column, with that column as its label."""
+    return vector.select(F.create_map(F.lit(name), F.col(name)).alias("labels"), "ts", "value")
+
+
 def job_error_rate(samples: DataFrame, grid: Grid, rule: Rule,
                    metric: str = "http_requests_total", status_label: str = "status_code") -> DataFrame:
-    share = error_share(samples, grid, metric, status_label)
-    cond = share.filter(_passes(F.col("value"), rule)).select(
-        F.create_map(F.lit("job"), F.col("job")).alias("labels"), "ts", "value"
-    )
-    return alert_states(cond, rule, grid.step)
+    share = labelled(error_share(samples, grid, metric, status_label), "job")
+    return run_states(conditions(share, rule), grid.step)
 
 
 def high_error_rate(samples: DataFrame, grid: Grid) -> DataFrame:
@@ -142,11 +162,13 @@ def high_error_rate_literal(samples: DataFrame, grid: Grid, rule: Rule = HIGH_ER
     return alert_states(cond, rule, grid.step)
 
 
-def high_latency(samples: DataFrame, grid: Grid, rule: Rule = HIGH_LATENCY, q: float = 0.99) -> DataFrame:
+def latency(samples: DataFrame, grid: Grid, q: float = 0.99) -> DataFrame:
     buckets = counter_rate(samples, grid, 300, metric="http_request_duration_seconds_bucket")
-    quant = histogram_quantile(buckets, q)
-    cond = _with_labels(quant.filter(_passes(F.col("value"), rule)))
-    return alert_states(cond, rule, grid.step)
+    return _with_labels(histogram_quantile(buckets, q))
+
+
+def high_latency(samples: DataFrame, grid: Grid, rule: Rule = HIGH_LATENCY, q: float = 0.99) -> DataFrame:
+    return run_states(conditions(latency(samples, grid, q), rule), grid.step)
 
 
 def cpu_usage(samples: DataFrame, grid: Grid) -> DataFrame:
@@ -159,10 +181,7 @@ def cpu_usage(samples: DataFrame, grid: Grid) -> DataFrame:
 
 
 def high_cpu(samples: DataFrame, grid: Grid, rule: Rule = HIGH_CPU) -> DataFrame:
-    cond = cpu_usage(samples, grid).filter(_passes(F.col("value"), rule)).select(
-        F.create_map(F.lit("instance"), F.col("instance")).alias("labels"), "ts", "value"
-    )
-    return alert_states(cond, rule, grid.step)
+    return run_states(conditions(labelled(cpu_usage(samples, grid), "instance"), rule), grid.step)
 
 
 def ratio_percent(samples: DataFrame, grid: Grid, num_metric: str, den_metric: str, matchers=()) -> DataFrame:
@@ -172,27 +191,27 @@ def ratio_percent(samples: DataFrame, grid: Grid, num_metric: str, den_metric: s
     return divide_vectors(num, den).withColumn("value", F.col("value") * 100.0)
 
 
+def free_memory(samples: DataFrame, grid: Grid) -> DataFrame:
+    return _with_labels(ratio_percent(samples, grid, "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes"))
+
+
 def high_memory(samples: DataFrame, grid: Grid, rule: Rule = HIGH_MEMORY) -> DataFrame:
-    pct = ratio_percent(samples, grid, "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes")
-    cond = _with_labels(pct.filter(_passes(F.col("value"), rule)))
-    return alert_states(cond, rule, grid.step)
+    return run_states(conditions(free_memory(samples, grid), rule), grid.step)
 
 
 ROOT_FS = [("mountpoint", "=", "/")]
 
 
-def disk_free(samples: DataFrame, grid: Grid, rule: Rule) -> DataFrame:
-    pct = ratio_percent(samples, grid, "node_filesystem_avail_bytes", "node_filesystem_size_bytes", ROOT_FS)
-    cond = _with_labels(pct.filter(_passes(F.col("value"), rule)))
-    return alert_states(cond, rule, grid.step)
+def free_disk(samples: DataFrame, grid: Grid) -> DataFrame:
+    return _with_labels(ratio_percent(samples, grid, "node_filesystem_avail_bytes", "node_filesystem_size_bytes", ROOT_FS))
 
 
 def disk_low(samples: DataFrame, grid: Grid) -> DataFrame:
-    return disk_free(samples, grid, DISK_LOW)
+    return run_states(conditions(free_disk(samples, grid), DISK_LOW), grid.step)
 
 
 def disk_critical(samples: DataFrame, grid: Grid) -> DataFrame:
-    return disk_free(samples, grid, DISK_CRITICAL)
+    return run_states(conditions(free_disk(samples, grid), DISK_CRITICAL), grid.step)
 
 
 def silent_ticks(logs: DataFrame, grid: Grid, window_s: int = 300) -> DataFrame:
@@ -239,22 +258,18 @@ def rule_pack(samples: DataFrame, grid: Grid, logs: DataFrame) -> DataFrame:
 
 
 def metric_rules(samples: DataFrame, grid: Grid) -> DataFrame:
-    """The nine rules of the pack that read samples."""
+    """The nine rules of the pack that read samples.  Each vector is computed
+    once, and one pass finds the runs of all rules."""
     parts = [
-        service_down(samples, grid),
-        container_restarts(samples, grid),
-        high_error_rate(samples, grid),
-        critical_error_rate(samples, grid),
-        high_latency(samples, grid),
-        high_cpu(samples, grid),
-        high_memory(samples, grid),
-        disk_low(samples, grid),
-        disk_critical(samples, grid),
+        conditions(down(samples, grid), SERVICE_DOWN),
+        conditions(restart_rate(samples, grid), CONTAINER_RESTARTS),
+        conditions(labelled(error_share(samples, grid), "job"), HIGH_ERROR_RATE, CRITICAL_ERROR_RATE),
+        conditions(latency(samples, grid), HIGH_LATENCY),
+        conditions(labelled(cpu_usage(samples, grid), "instance"), HIGH_CPU),
+        conditions(free_memory(samples, grid), HIGH_MEMORY),
+        conditions(free_disk(samples, grid), DISK_LOW, DISK_CRITICAL),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return run_states(reduce(DataFrame.unionByName, parts), grid.step)
 
 
 RUNS_SCHEMA = "alertname string, series_key string, active_at timestamp, last_ts timestamp, new boolean, fired boolean"

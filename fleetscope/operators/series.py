@@ -154,18 +154,6 @@ def divide_vectors(left: DataFrame, right: DataFrame) -> DataFrame:
     return l.join(r, ["series_key", "ts"], "inner").select("series_key", "ts", safe_divide(F.col("_n"), F.col("_d")).alias("value"))
 
 
-def aggregate_by(vector: DataFrame, by: list[str], fn: str = "sum", value: str = "value") -> DataFrame:
-    """Aggregate a vector over series sharing the ``by`` labels at each tick.
-
-    Output has one column per ``by`` label (missing as '') plus ``ts`` and
-    ``value``.  Partial aggregation runs before the shuffle on ``(by, ts)``.
-    """
-    v = with_labels_from_key(vector)
-    keys = [F.coalesce(F.col("labels")[b], F.lit("")).alias(b) for b in by]
-    agg = {"sum": F.sum, "avg": F.avg, "count": F.count, "max": F.max, "min": F.min}[fn]
-    return v.groupBy(*keys, "ts").agg(agg(value).cast("double").alias("value"))
-
-
 def histogram_quantile(bucket_rates: DataFrame, q: float = 0.99, group_labels: list[str] | None = None) -> DataFrame:
     """Quantile ``q`` interpolated from cumulative bucket rates at each tick.
 

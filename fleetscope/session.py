@@ -57,7 +57,3 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running fleetscope jobs")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetscope-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
-
-
-def table_path(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/tables/{name}"

@@ -102,11 +102,22 @@ def signatures(docs: DataFrame, words: int, shingle: int) -> DataFrame:
 
 def shared_windows(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """Pairs of windows with equal signature: function, left, centre, right,
-    and left and right of the other window, of which the first is taken."""
+    and left, right and centre of the other window, of which the first is taken."""
     theirs = theirs[np.unique(theirs[:, 0], return_index=True)[1]]
     at = np.minimum(np.searchsorted(theirs[:, 0], mine[:, 0]), len(theirs) - 1)
     same = theirs[at, 0] == mine[:, 0]
-    return np.column_stack((mine[same, 0] & 3, mine[same, 1:], theirs[at[same]][:, [1, 3]]))
+    return np.column_stack((mine[same, 0] & 3, mine[same, 1:], theirs[at[same]][:, [1, 3, 2]]))
+
+
+def jaccard(passage: np.ndarray, stretch: np.ndarray) -> float:
+    """Similarity of a set of shingles to a stretch of text, which is first cut
+    back to where it begins and ends with one of them."""
+    hit = np.flatnonzero(np.isin(stretch, passage))
+    if not len(hit):
+        return 0.0
+    stretch = np.unique(stretch[hit[0] : hit[-1] + 1])
+    match = np.isin(stretch, passage).sum()
+    return match / (len(passage) + len(stretch) - match)
 
 
 def common_passages(
@@ -119,13 +130,14 @@ def common_passages(
     of ``agree`` hash functions overlap it on both sides.  Around its centre,
     runs of shingles that also occur in the other window are joined over short
     gaps; the stretch is taken if it has enough words and its shingles reach
-    the Jaccard similarity, else the unbroken run around the centre if that does.
+    the Jaccard similarity to the other text around the same anchor, else the
+    unbroken run around the centre if that does.
     """
     places = [m.span() for m in WORD.finditer(text)]
     mine, theirs = shingle_hashes(text.lower().split(), shingle), other[0]
     table = shared_windows(text_windows(mine, words - shingle + 1), other[1])
     spans: list[tuple[int, int]] = []
-    for _, left, centre, right, other_left, other_right in table[np.argsort(table[:, 1] - table[:, 3], kind="stable")].tolist():
+    for _, left, centre, right, other_left, other_right, other_centre in table[np.argsort(table[:, 1] - table[:, 3], kind="stable")].tolist():
         if any(a <= centre <= b - shingle for a, b in spans):
             continue
         near = (table[:, 1] <= right) & (table[:, 3] >= left) & (table[:, 4] <= other_right) & (table[:, 5] >= other_left)
@@ -143,14 +155,14 @@ def common_passages(
             if high - low + shingle < words:
                 continue
             passage = np.unique(window[low : high + 1])
-            there = np.flatnonzero(np.isin(source, passage))
-            match = np.unique(source[there])
-            # Compare with the tightest stretch of the other text around the match.
-            middle = np.median(there)
-            reach = source[max(0, int(middle - (high - low))) : int(middle + (high - low)) + 1]
-            hit = np.flatnonzero(np.isin(reach, passage))
-            union = len(passage) + len(np.setdiff1d(reach[hit[0] : hit[-1] + 1], passage)) if len(hit) else 1
-            if len(match) >= similarity * union:
+            # Where the passage stands in the other text if no words were added
+            # there, then with room for added words.  A second copy close by
+            # must not count against the first.
+            start = other_centre - other_left - (centre - left - low)
+            if any(
+                jaccard(passage, source[max(start - room, 0) : max(start + high - low + room + 1, 0)]) >= similarity
+                for room in (0, 2 * shingle, high - low)
+            ):
                 spans.append((int(left + low), int(left + high + shingle)))
                 break
     return [(places[a][0], places[b - 1][1]) for a, b in spans]

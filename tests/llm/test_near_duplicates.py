@@ -96,3 +96,15 @@ def test_repeated_passages_are_found_and_cut_once(spark, odd_docs):
     for i, text in texts.items():
         kept = [text[0], text[-1]] if i in (501, 502) else text
         assert rest[i].split() == [w for p in kept for w in p]
+
+
+def test_a_passage_is_found_in_a_text_that_has_it_twice():
+    rng = np.random.default_rng(7)
+    for _ in range(60):
+        passage = words(rng, 60)
+        twice = [*words(rng, 80), *passage, *words(rng, 30), *passage, *words(rng, 80)]
+        before, after = words(rng, 70), words(rng, 70)
+        hashes = passage_dedup.shingle_hashes(twice, 5)
+        text = " ".join([*before, *passage, *after])
+        found = passage_dedup.common_passages(text, (hashes, passage_dedup.text_windows(hashes, 46)), 50, 5, 0.8, 2)
+        assert [text[a:b].split() for a, b in found] == [passage]

@@ -12,6 +12,11 @@ Documents are joined by signature, each with the earliest one that has it, so a
 passage in n documents gives n - 1 links.  Where enough hash functions agree,
 the windows of both texts are joined again where they stand, and the texts
 around overlapping windows are compared.
+
+That earliest document may hold only an excerpt, too short to count, of what
+two later ones share.  So where all signatures of a stretch occur in other
+documents too, and the stretch is not yet known as a copy, its runs of words are
+joined as they are: an exactly repeated passage is always found.
 """
 
 from __future__ import annotations
@@ -46,6 +51,16 @@ def shingle_hashes(words: list[str], size: int) -> np.ndarray:
     return mixed
 
 
+def run_hashes(hashes: np.ndarray, words: int, shingle: int) -> np.ndarray:
+    """A hash of every run of ``words`` words, from those of its shingles."""
+    count = max(len(hashes) - (words - shingle), 0)
+    mixed = np.zeros(count, np.uint64)
+    for i in (*range(0, words - shingle, shingle), words - shingle):
+        mixed = (mixed ^ hashes[i : i + count]) * np.uint64(0xFF51AFD7ED558CCD)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
 def compact_windows(hashes: np.ndarray, least: int) -> tuple[list[int], list[int], list[int]]:
     """``left, centre, right`` of every compact window of at least ``least``
     elements.  Of equal hashes the first counts as the smallest."""
@@ -100,6 +115,16 @@ def signatures(docs: DataFrame, words: int, shingle: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, signature long")
 
 
+def shared_runs(windows: np.ndarray, shared: np.ndarray, count: int, reach: int) -> np.ndarray:
+    """For each of ``count`` runs of ``reach + 1`` shingles, whether its
+    signatures under all hash functions are among ``shared``."""
+    _, left, centre, right = windows[np.isin(windows[:, 0], shared)].T
+    change = np.zeros(count + 1, np.int64)
+    np.add.at(change, np.maximum(left, centre - reach), 1)
+    np.add.at(change, np.minimum(centre, right - reach) + 1, -1)
+    return np.cumsum(change[:-1]) == len(HASHES)
+
+
 def shared_windows(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """Pairs of windows with equal signature: function, left, centre, right,
     and left, right and centre of the other window, of which the first is taken."""
@@ -109,22 +134,32 @@ def shared_windows(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     return np.column_stack((mine[same, 0] & 3, mine[same, 1:], theirs[at[same]][:, [1, 3, 2]]))
 
 
-def jaccard(passage: np.ndarray, stretch: np.ndarray) -> float:
+def among(values: np.ndarray, others: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """Which ``values`` occur in ``others``; both are positions in ``mark``,
+    which is all false before and after."""
+    mark[others] = True
+    found = mark[values]
+    mark[others] = False
+    return found
+
+
+def jaccard(passage: np.ndarray, stretch: np.ndarray, mark: np.ndarray) -> float:
     """Similarity of a set of shingles to a stretch of text, which is first cut
     back to where it begins and ends with one of them."""
-    hit = np.flatnonzero(np.isin(stretch, passage))
+    hit = np.flatnonzero(among(stretch, passage, mark))
     if not len(hit):
         return 0.0
     stretch = np.unique(stretch[hit[0] : hit[-1] + 1])
-    match = np.isin(stretch, passage).sum()
+    match = np.count_nonzero(among(stretch, passage, mark))
     return match / (len(passage) + len(stretch) - match)
 
 
 def common_passages(
     text: str, other: tuple[np.ndarray, np.ndarray], words: int, shingle: int, similarity: float, agree: int,
-) -> list[tuple[int, int]]:
+) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     """Character spans of ``text`` that near-duplicate a passage of another
-    text, given as its shingle hashes and its windows.
+    text, given as its shingle hashes and its windows, and those that repeat
+    one exactly.
 
     An anchor is a pair of windows with equal signature.  It counts if windows
     of ``agree`` hash functions overlap it on both sides.  Around its centre,
@@ -136,6 +171,9 @@ def common_passages(
     places = [m.span() for m in WORD.finditer(text)]
     mine, theirs = shingle_hashes(text.lower().split(), shingle), other[0]
     table = shared_windows(text_windows(mine, words - shingle + 1), other[1])
+    # Shingles by number, so that sets of them are marks in one array.
+    distinct, number = np.unique(np.concatenate((mine, theirs)), return_inverse=True)
+    numbers, other_numbers, mark = number[: len(mine)], number[len(mine) :], np.zeros(len(distinct), bool)
     spans: list[tuple[int, int]] = []
     for _, left, centre, right, other_left, other_right, other_centre in table[np.argsort(table[:, 1] - table[:, 3], kind="stable")].tolist():
         if any(a <= centre <= b - shingle for a, b in spans):
@@ -143,8 +181,8 @@ def common_passages(
         near = (table[:, 1] <= right) & (table[:, 3] >= left) & (table[:, 4] <= other_right) & (table[:, 5] >= other_left)
         if len(set(table[near, 0].tolist())) < agree:
             continue
-        window, source = mine[left : right + 1], theirs[other_left : other_right + 1]
-        shared = np.flatnonzero(np.isin(window, source))
+        window, source = numbers[left : right + 1], other_numbers[other_left : other_right + 1]
+        shared = np.flatnonzero(among(window, source, mark))
         if not len(shared):
             continue
         for gap in (2 * shingle, 1):
@@ -160,12 +198,15 @@ def common_passages(
             # must not count against the first.
             start = other_centre - other_left - (centre - left - low)
             if any(
-                jaccard(passage, source[max(start - room, 0) : max(start + high - low + room + 1, 0)]) >= similarity
+                jaccard(passage, source[max(start - room, 0) : max(start + high - low + room + 1, 0)], mark) >= similarity
                 for room in (0, 2 * shingle, high - low)
             ):
                 spans.append((int(left + low), int(left + high + shingle)))
                 break
-    return [(places[a][0], places[b - 1][1]) for a, b in spans]
+    same = np.isin(run_hashes(mine, words, shingle), run_hashes(theirs, words, shingle))
+    edges = np.flatnonzero(np.diff(same, prepend=False, append=False)).reshape(-1, 2)
+    exact = [(a, b + words - 1) for a, b in edges.tolist()]
+    return tuple([(places[a][0], places[b - 1][1]) for a, b in found] for found in (spans, exact))
 
 
 def repeated_passages(
@@ -182,31 +223,68 @@ def repeated_passages(
     alone.  Null and short texts have no passages; rows without id take no part;
     rows that share an id are compared with other ids only.  Other columns are
     ignored.
+
+    Exact repeats are always found; those with changed words are found if
+    windows of ``agree`` hash functions lead to the same earlier document.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     windows = stored(signatures(texts, words, shingle), "signatures")
-    first = windows.groupBy("signature").agg(F.min("id").alias("other"))
+    first = windows.groupBy("signature").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("last > other")
+    shared = stored(windows.join(first, "signature").select("id", "signature", "other"), "shared")
     functions = F.bit_count(F.bit_or(F.expr("shiftleft(1, cast(signature & 3 as int))")))
-    pairs = windows.join(first, "signature").where("id > other").groupBy("id", "other").agg(functions.alias("functions"))
+    pairs = shared.where("id > other").groupBy("id", "other").agg(functions.alias("functions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ready = None, None
         for part in text_slices(batches, 1):
-            keys, starts, ends = [], [], []
+            keys, starts, ends, exact = [], [], [], []
             for key, text, name, other in zip(*(part.column(i).to_pylist() for i in range(4))):
                 if known != (name, other):
                     hashes = shingle_hashes(other.lower().split(), shingle)
                     known, ready = (name, other), (hashes, text_windows(hashes, words - shingle + 1))
-                for start, end in common_passages(text, ready, words, shingle, similarity, agree):
-                    keys.append(key)
-                    starts.append(start)
-                    ends.append(end)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["id", "start", "end"])
+                for same, spans in enumerate(common_passages(text, ready, words, shingle, similarity, agree)):
+                    for start, end in spans:
+                        keys.append(key)
+                        starts.append(start)
+                        ends.append(end)
+                        exact.append(same == 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(exact, pa.bool_())],
+                ["id", "start", "end", "exact"])
+
+    def open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, 1):
+            found = [np.empty((0, 4), np.int64)]
+            for key, text, held, copied in zip(*(part.column(i).to_pylist() for i in range(4))):
+                hashes = shingle_hashes(text.lower().split(), shingle)
+                count = max(len(hashes) - (words - shingle), 0)
+                wanted = shared_runs(text_windows(hashes, words - shingle + 1), np.array(held), count, words - shingle)
+                if not wanted.any():
+                    continue
+                places = np.array([m.span() for m in WORD.finditer(text)], np.int64).reshape(-1, 2)
+                start, end = places[:count, 0], places[words - 1 :, 1]
+                for span in copied or []:
+                    wanted[np.searchsorted(start, span["start"]) : np.searchsorted(end, span["end"], "right")] = False
+                runs = run_hashes(hashes, words, shingle).view(np.int64)
+                found.append(np.column_stack((np.full(count, key), start, end, runs))[wanted])
+            ids, starts, ends, runs = np.concatenate(found).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32)), pa.array(runs)], ["id", "start", "end", "run"])
 
     # Both joins deal the same texts by id, so they are shuffled once.
     held = pairs.where(F.col("functions") >= agree).alias("p").join(texts.alias("t"), F.expr("p.id = t.id")).select("p.id", "t.text", "p.other")
     both = held.alias("h").join(texts.alias("o"), F.expr("h.other = o.id")).select("h.id", "h.text", "h.other", F.col("o.text").alias("other_text"))
-    spans = both.mapInArrow(run, "id long, start int, end int")
+    spans = stored(both.mapInArrow(run, "id long, start int, end int, exact boolean"), "passages")
+
+    # A run that an earlier text is known to have needs no row: that text, or
+    # the one it has the run from, gives the row.
+    copied = spans.where("exact").groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("copied"))
+    held = shared.groupBy("id").agg(F.collect_set("signature").alias("held"), functions.alias("functions")).where(F.col("functions") == len(HASHES))
+    runs = stored(
+        texts.where("text IS NOT NULL").join(held.join(copied, "id", "left"), "id").select("id", "text", "held", "copied")
+        .mapInArrow(open_runs, "id long, start int, end int, run long"), "runs")
+    first = runs.groupBy("run").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("last > other")
+    spans = spans.select("id", "start", "end").union(runs.join(first, "run").where("id > other").select("id", "start", "end"))
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))), F.array().cast("array<struct<start:int,end:int>>"),
         lambda done, s: F.when(

@@ -107,4 +107,17 @@ def test_a_passage_is_found_in_a_text_that_has_it_twice():
         hashes = passage_dedup.shingle_hashes(twice, 5)
         text = " ".join([*before, *passage, *after])
         found = passage_dedup.common_passages(text, (hashes, passage_dedup.text_windows(hashes, 46)), 50, 5, 0.8, 2)
-        assert [text[a:b].split() for a, b in found] == [passage]
+        assert [[text[a:b].split() for a, b in spans] for spans in found] == [[passage], [passage]]
+
+
+def test_a_passage_is_found_behind_earlier_excerpts(spark):
+    rng = np.random.default_rng(8)
+    texts, passages = [], {}
+    for k in range(0, 300, 5):
+        passage = words(rng, 60)
+        # Two excerpts too short to count, then the passage three times.
+        for held in (passage[:40], passage[20:], passage, passage, passage):
+            texts.append(" ".join([*words(rng, 70), *held, *words(rng, 70)]))
+        passages |= {k + 3: passage, k + 4: passage}
+    found = passage_dedup.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.id: [texts[r.id][s.start : s.end].split() for s in r.spans] for r in found} == {i: [p] for i, p in passages.items()}

@@ -214,7 +214,8 @@ def repeated_passages(
 ) -> DataFrame:
     """``id, spans``: for each document that has any, the character spans
     (start, end exclusive; merged, in order) that near-duplicate a passage of a
-    document with a smaller id.
+    document with a smaller id, each with ``others``, the ids of the earlier
+    documents that it, or a part merged into it, was found in.
 
     Passages have at least ``words`` words, compared without regard to case or
     spacing, and a Jaccard similarity of at least ``similarity`` over shingles
@@ -237,7 +238,7 @@ def repeated_passages(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ready = None, None
         for part in text_slices(batches, 1):
-            keys, starts, ends, exact = [], [], [], []
+            keys, starts, ends, others, exact = [], [], [], [], []
             for key, text, name, other in zip(*(part.column(i).to_pylist() for i in range(4))):
                 if known != (name, other):
                     hashes = shingle_hashes(other.lower().split(), shingle)
@@ -247,10 +248,11 @@ def repeated_passages(
                         keys.append(key)
                         starts.append(start)
                         ends.append(end)
+                        others.append(name)
                         exact.append(same == 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(exact, pa.bool_())],
-                ["id", "start", "end", "exact"])
+                [pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(others, pa.int64()), pa.array(exact, pa.bool_())],
+                ["id", "start", "end", "other", "exact"])
 
     def open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1):
@@ -274,7 +276,7 @@ def repeated_passages(
     # Both joins deal the same texts by id, so they are shuffled once.
     held = pairs.where(F.col("functions") >= agree).alias("p").join(texts.alias("t"), F.expr("p.id = t.id")).select("p.id", "t.text", "p.other")
     both = held.alias("h").join(texts.alias("o"), F.expr("h.other = o.id")).select("h.id", "h.text", "h.other", F.col("o.text").alias("other_text"))
-    spans = stored(both.mapInArrow(run, "id long, start int, end int, exact boolean"), "passages")
+    spans = stored(both.mapInArrow(run, "id long, start int, end int, other long, exact boolean"), "passages")
 
     # A run that an earlier text is known to have needs no row: that text, or
     # the one it has the run from, gives the row.
@@ -284,14 +286,15 @@ def repeated_passages(
         texts.where("text IS NOT NULL").join(held.join(copied, "id", "left"), "id").select("id", "text", "held", "copied")
         .mapInArrow(open_runs, "id long, start int, end int, run long"), "runs")
     first = runs.groupBy("run").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("last > other")
-    spans = spans.select("id", "start", "end").union(runs.join(first, "run").where("id > other").select("id", "start", "end"))
+    spans = spans.select("id", "start", "end", "other").union(runs.join(first, "run").where("id > other").select("id", "start", "end", "other"))
     merged = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("start", "end"))), F.array().cast("array<struct<start:int,end:int>>"),
+        F.array_sort(F.collect_set(F.struct("start", "end", "other"))), F.array().cast("array<struct<start:int,end:int,others:array<long>>>"),
         lambda done, s: F.when(
             (F.size(done) > 0) & (F.element_at(done, -1).end >= s.start),
             F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                F.element_at(done, -1).start.alias("start"), F.greatest(F.element_at(done, -1).end, s.end).alias("end"))))
-        ).otherwise(F.concat(done, F.array(s))))
+                F.element_at(done, -1).start.alias("start"), F.greatest(F.element_at(done, -1).end, s.end).alias("end"),
+                F.array_union(F.element_at(done, -1).others, F.array(s.other)).alias("others"))))
+        ).otherwise(F.concat(done, F.array(F.struct(s.start.alias("start"), s.end.alias("end"), F.array(s.other).alias("others"))))))
     return spans.groupBy("id").agg(merged.alias("spans"))
 
 

@@ -90,7 +90,7 @@ def test_repeated_passages_are_found_and_cut_once(spark, odd_docs):
     docs = odd_docs.select("doc_id", "text").where("length(text) < 4000 OR text IS NULL").union(spark.createDataFrame(
         [(i, " ".join(" ".join(p) for p in t)) for i, t in texts.items()], "doc_id long, text string"))
     found = passage_dedup.repeated_passages(docs)
-    assert {r.id for r in found.collect()} == {501, 502}
+    assert {r.id: [s.others for s in r.spans] for r in found.collect()} == {501: [[500]], 502: [[500]]}
     rest = {r.doc_id: r.text for r in passage_dedup.remove_passages(docs, found).collect()}
     assert len(rest) == docs.select("doc_id").distinct().count()
     for i, text in texts.items():
@@ -121,3 +121,5 @@ def test_a_passage_is_found_behind_earlier_excerpts(spark):
         passages |= {k + 3: passage, k + 4: passage}
     found = passage_dedup.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.id: [texts[r.id][s.start : s.end].split() for s in r.spans] for r in found} == {i: [p] for i, p in passages.items()}
+    # Links lead to earlier documents with the whole passage, never to an excerpt.
+    assert all(s.others and set(s.others) <= set(range(r.id // 5 * 5 + 2, r.id)) for r in found for s in r.spans)

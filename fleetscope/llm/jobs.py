@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import (
-    byte_bpe, decontamination, embedding_dedup, hilbert_sharding, language_id, passage_dedup, simhash_dedup, token_attribution,
+    byte_bpe, collocations, decontamination, embedding_dedup, hilbert_sharding, language_id, passage_dedup, simhash_dedup, token_attribution,
 )
 from fleetscope.sources.tables import read_table
 
@@ -69,3 +69,8 @@ def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash_dedup.near_duplicates(read_table(spark, folder, "documents"), shingle=4, max_distance=4)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select(F.col("id").alias("doc_id"), digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations.collocations(read_table(spark, folder, "documents"), longest=3, min_count=10, absorb_percent=50, top=2000)

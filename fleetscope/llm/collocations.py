@@ -20,25 +20,35 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import settings, stored
+from fleetscope.llm.common import numbered, settings, stored
 from fleetscope.session import shared_dir
 
 PIECE_END = r"[.,;:!?\x0A-\x0D]"
 BETWEEN_WORDS = r"[\x20\x09]+"
+BETWEEN_ANY = r"[\x20\x09.,;:!?\x0A-\x0D]+"
 RUN_WORDS = 4096
 
 
-def word_occurrences(docs: DataFrame, text_col: str, lang_col: str, overlap: int) -> DataFrame:
-    """``lang, run, at, spelling`` for every word as written; ``at`` counts from 0
-    in its run and is ``RUN_WORDS`` or more for the copies of the next run's words."""
+def word_runs(docs: DataFrame, text_col: str, lang_col: str, overlap: int) -> DataFrame:
+    """``lang, run, words`` for every run; ``words`` is its text, with the first
+    ``overlap`` words of the next run behind it."""
     words = F.split("piece", BETWEEN_WORDS)
-    cut = F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(RUN_WORDS)), lambda first: F.slice("words", first, RUN_WORDS + overlap))
-    pieces = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
-                         F.explode(F.split(F.col(text_col).cast("string"), PIECE_END)).alias("piece"))
-    runs = pieces.where("piece != ''").select("lang", words.alias("words")).select(
-        "lang", F.explode(F.when(F.size("words") <= RUN_WORDS, F.array("words")).otherwise(cut)).alias("words")).withColumn("run", F.monotonically_increasing_id())
-    # Only the first and the last word of a piece can be empty, so neighbours stay neighbours.
-    return runs.select("lang", "run", F.posexplode("words").alias("at", "spelling")).where("spelling != ''")
+    cut = F.transform(F.sequence(F.lit(1), F.size(words), F.lit(RUN_WORDS)), lambda first: F.array_join(F.slice(words, first, RUN_WORDS + overlap), " "))
+    pieces = _texts(docs, text_col, lang_col).select("lang", F.explode(F.split("text", PIECE_END)).alias("piece")).where("piece != ''")
+    # A word and its space take two characters or more.
+    runs = pieces.select("lang", F.explode(F.when(F.length("piece") < 2 * RUN_WORDS, F.array("piece")).otherwise(cut)).alias("words"))
+    return runs.withColumn("run", F.monotonically_increasing_id())
+
+
+def _texts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    return docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
+
+
+def word_counts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """``lang, spelling, f, word``: words as written, their count and lower case."""
+    words = _texts(docs, text_col, lang_col).select("lang", F.explode(F.split("text", BETWEEN_ANY)).alias("spelling")).where("spelling != ''")
+    lower = F.translate("spelling", string.ascii_uppercase, string.ascii_lowercase)
+    return words.groupBy("lang", "spelling").agg(F.count("*").alias("f")).withColumn("word", lower)
 
 
 def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
@@ -63,17 +73,17 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
     """Words in ``lang, n``, the frequent words in ``id, lang, word``, and for each
     length the phrases ``w1, w2, ..., f`` of frequent words by their ids."""
     spark = docs.sparkSession
-    words = word_occurrences(docs, text_col, lang_col, longest - 1)
-    lower = F.translate("spelling", string.ascii_uppercase, string.ascii_lowercase)
-    spellings = stored(words.where(F.col("at") < RUN_WORDS).groupBy("lang", "spelling").agg(F.count("*").alias("f")).withColumn("word", lower), "spellings")
+    spellings = stored(word_counts(docs, text_col, lang_col), "spellings")
     totals = spellings.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = spellings.groupBy("lang", "word").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-    dictionary = stored(frequent.withColumn("id", F.monotonically_increasing_id()), "dictionary")
-    ids = spellings.join(dictionary.select("lang", "word", "id"), ["lang", "word"]).select("lang", "spelling", F.col("id").alias("w1"))
+    dictionary = numbered(frequent.orderBy(F.desc("f")), "id")
+    ids = stored(spellings.join(dictionary.select("lang", "word", "id"), ["lang", "word"]).select("lang", "spelling", F.col("id").alias("w1")), "ids")
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    known = words.join(stored(ids, "ids"), ["lang", "spelling"]).select("run", "at", "w1")
-    single = _bucketed(known.repartition(buckets, "run"), buckets)
+    runs = word_runs(docs, text_col, lang_col, longest - 1).repartition(buckets, "run")
+    # Only the first and the last word of a run can be empty, so neighbours stay neighbours.
+    words = runs.select("lang", "run", F.posexplode(F.split("words", BETWEEN_WORDS)).alias("at", "spelling"))
+    single = _bucketed(words.join(ids, ["lang", "spelling"]).select("run", "at", "w1"), buckets)
     levels = {1: dictionary.select(F.col("id").alias("w1"), "f")}
     found = single
     # Rows of one run are in one bucket, whatever their position.

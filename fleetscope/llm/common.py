@@ -30,6 +30,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, stored with a column ``name`` that counts them from 0 in their order.
+
+    Only the number of rows in each part of the table is added up in one place.
+    """
+    parts = stored(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright(name, 33)
+    sizes = parts.groupBy(part.alias("part")).agg(F.count("*").alias("rows"))
+    before = sizes.select("part", F.expr("sum(rows) OVER (ORDER BY part) - rows").alias("before"))
+    position = F.col("before") + F.col(name) - F.shiftleft("part", 33)
+    return parts.withColumn("part", part).join(F.broadcast(before), "part").withColumn(name, position).select(*parts.columns)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Session settings for the jobs that run inside the block."""

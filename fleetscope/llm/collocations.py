@@ -1,102 +1,149 @@
 """Collocations by set-oriented phrase mining.
 
-Word occurrences are a stored relation ``run, at, word``, bucketed by run and
-sorted.  Occurrences of longer phrases come from merge-joining a relation with
-the words one position further on; the phrases are counted, and only
-occurrences of frequent phrases are extended again.  Since the relations share
-their buckets, no occurrence is shuffled after it has been stored.
-
-A run is a stretch of one piece of text (the words between two punctuation
-marks).  Pieces are cut into runs of bounded length, each with a copy of the
-next words behind it, so that one endless piece is spread over many buckets.
+Word occurrences are a stored relation, sorted by piece (the words between two
+punctuation marks) and position.  Occurrences of longer phrases come from
+joining occurrences of one piece at adjacent positions.  The phrases are
+counted over all documents, and only occurrences of frequent phrases are
+extended again.
+
+The relation is stored as one row for each stretch of a document.  Both sides of
+a join are then in the same row and sorted, so a merge needs no shuffle; only
+phrases with their counts are shuffled.  Frequent phrases go back to the
+occurrences as a bitmap of fixed size.  It lets every frequent phrase through;
+what passes by accident falls out at the next count.
 """
 
 from __future__ import annotations
 
-import string
-import uuid
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import numbered, settings, stored
-from fleetscope.session import shared_dir
-
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
-BETWEEN_WORDS = r"[\x20\x09]+"
-BETWEEN_ANY = r"[\x20\x09.,;:!?\x0A-\x0D]+"
-RUN_WORDS = 4096
-
-
-def word_runs(docs: DataFrame, text_col: str, lang_col: str, overlap: int) -> DataFrame:
-    """``lang, run, words`` for every run; ``words`` is its text, with the first
-    ``overlap`` words of the next run behind it."""
-    words = F.split("piece", BETWEEN_WORDS)
-    cut = F.transform(F.sequence(F.lit(1), F.size(words), F.lit(RUN_WORDS)), lambda first: F.array_join(F.slice(words, first, RUN_WORDS + overlap), " "))
-    pieces = _texts(docs, text_col, lang_col).select("lang", F.explode(F.split("text", PIECE_END)).alias("piece")).where("piece != ''")
-    # A word and its space take two characters or more.
-    runs = pieces.select("lang", F.explode(F.when(F.length("piece") < 2 * RUN_WORDS, F.array("piece")).otherwise(cut)).alias("words"))
-    return runs.withColumn("run", F.monotonically_increasing_id())
-
-
-def _texts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    return docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
-
-
-def word_counts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """``lang, spelling, f, word``: words as written, their count and lower case."""
-    words = _texts(docs, text_col, lang_col).select("lang", F.explode(F.split("text", BETWEEN_ANY)).alias("spelling")).where("spelling != ''")
-    lower = F.translate("spelling", string.ascii_uppercase, string.ascii_lowercase)
-    return words.groupBy("lang", "spelling").agg(F.count("*").alias("f")).withColumn("word", lower)
-
-
-def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
-    """``rows`` as a stored table in buckets by run, each sorted by position."""
-    spark = rows.sparkSession
-    name = f"occurrences_{uuid.uuid4().hex}"
-    rows.write.bucketBy(buckets, "run").sortBy("run", "at").option("path", f"{shared_dir(spark)}/llm/{name}").saveAsTable(name)
-    return spark.table(name)
-
-
-def _names(count: int, first: int = 1) -> list[str]:
-    return [f"w{i}" for i in range(first, first + count)]
-
-
-def _at_least(occurrences: DataFrame, length: int, min_count: int) -> DataFrame:
-    """Phrases of one length that occur ``min_count`` times, with their count ``f``."""
-    counted = occurrences.where(F.col("at") < RUN_WORDS).groupBy(*_names(length)).agg(F.count("*").alias("f"))
-    return stored(counted.where(F.col("f") >= min_count), "phrases")
-
-
-def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int, min_count: int) -> tuple[DataFrame, DataFrame, dict[int, DataFrame]]:
-    """Words in ``lang, n``, the frequent words in ``id, lang, word``, and for each
-    length the phrases ``w1, w2, ..., f`` of frequent words by their ids."""
-    spark = docs.sparkSession
-    spellings = stored(word_counts(docs, text_col, lang_col), "spellings")
-    totals = spellings.groupBy("lang").agg(F.sum("f").alias("n"))
-    frequent = spellings.groupBy("lang", "word").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-    dictionary = numbered(frequent.orderBy(F.desc("f")), "id")
-    ids = stored(spellings.join(dictionary.select("lang", "word", "id"), ["lang", "word"]).select("lang", "spelling", F.col("id").alias("w1")), "ids")
-
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = word_runs(docs, text_col, lang_col, longest - 1).repartition(buckets, "run")
-    # Only the first and the last word of a run can be empty, so neighbours stay neighbours.
-    words = runs.select("lang", "run", F.posexplode(F.split("words", BETWEEN_WORDS)).alias("at", "spelling"))
-    single = _bucketed(words.join(ids, ["lang", "spelling"]).select("run", "at", "w1"), buckets)
-    levels = {1: dictionary.select(F.col("id").alias("w1"), "f")}
-    found = single
-    # Rows of one run are in one bucket, whatever their position.
-    with settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-        for length in range(2, longest + 1):
-            following = single.select("run", (F.col("at") - (length - 1)).alias("at"), F.col("w1").alias(f"w{length}"))
-            if length > 2:
-                found = found.join(levels[length - 1], _names(length - 1), "left_semi")
-            found = found.join(following, ["run", "at"])
-            if length < longest:
-                found = _bucketed(found, buckets)
-            levels[length] = _at_least(found, length, min_count)
-    return totals, dictionary, levels
+from fleetscope.llm.common import slices, stored, text_slices
+
+BLANKS = b" \t"
+PIECE_ENDS = b".,;:!?\n\v\f\r"
+# Words of a document that one row of the relation counts.
+RUN_WORDS = 1 << 16
+# Words that a Python worker handles at once.
+SLICE_WORDS = 1 << 20
+# Bits of a bitmap of frequent phrases: 16 MB.
+FILTER_BITS = 27
+
+_KIND = np.zeros(256, np.uint8)
+_KIND[list(BLANKS)] = 1
+_KIND[list(PIECE_ENDS)] = 2
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Row and piece number of every word, and the words with A-Z in lower case."""
+    texts = pc.fill_null(texts, "")
+    bounds = np.concatenate(([0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)))
+    data = np.frombuffer(b"".join(t.as_buffer() for t in texts), np.uint8)
+    kind = _KIND[data]
+    letter = kind == 0
+    first = letter.copy()
+    first[1:] &= ~letter[:-1]
+    first[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.flatnonzero(first & letter)
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    pieces = np.cumsum(kind == 2)[starts] + rows
+    offsets = np.append(np.cumsum(letter)[starts] - 1, letter.sum()).astype(np.int32)
+    return rows, pieces, pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[letter]]))
+
+
+def occurrences(docs: DataFrame, text_col: str, lang_col: str, overlap: int) -> DataFrame:
+    """``lang, own, pieces, words``: the words of a stretch of a document with the
+    number of their piece.  The first ``own`` words belong to the row; up to
+    ``overlap`` more are copies of the words that follow."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, 1):
+            rows, pieces, words = split_words(part.column(1))
+            ends = np.searchsorted(rows, np.arange(part.num_rows), "right").tolist()
+            cuts = [(row, at, min(at + RUN_WORDS, end), min(at + RUN_WORDS + overlap, end))
+                    for row, (first, end) in enumerate(zip([0, *ends], ends)) for at in range(first, end, RUN_WORDS)]
+            if not cuts:
+                continue
+            row, first, own, last = np.array(cuts, np.int64).T
+            take = np.concatenate([np.arange(a, b) for a, b in zip(first, last)])
+            bounds = pa.array(np.concatenate(([0], np.cumsum(last - first))), pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                part.column(0).take(pa.array(row)), pa.array(own - first), pa.ListArray.from_arrays(bounds, pa.array(pieces[take])),
+                pa.ListArray.from_arrays(bounds, words.take(pa.array(take)))], ["lang", "own", "pieces", "words"])
+
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
+    return texts.mapInArrow(run, "lang string, own long, pieces array<long>, words array<string>")
+
+
+def _hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words))
+
+
+def _extended(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word; the product wraps at 64 bits."""
+    return (hashes ^ hashes >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + following
+
+
+def phrase_counts(found: DataFrame, length: int, frequent: list[np.ndarray]) -> DataFrame:
+    """``lang, phrase, f`` for the phrases of ``length`` words whose shorter phrases
+    all pass the bitmaps ``frequent``, one for each shorter length."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, whole.column(1).to_pylist(), SLICE_WORDS)):
+            words, pieces = batch.column(3).flatten(), batch.column(2).flatten().to_numpy()
+            sizes = pc.list_value_length(batch.column(3)).to_numpy()
+            row = np.repeat(np.arange(batch.num_rows), sizes)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            coded, lang = words.dictionary_encode(), batch.column(0).dictionary_encode()
+            word = coded.indices.to_numpy().astype(np.int64)
+            code = lang.indices.to_numpy().astype(np.int64)[row] << 32 | word
+            value = _hashes(coded.dictionary.to_pylist())[word]
+            hashes = _extended(_hashes(lang.dictionary.to_pylist())[lang.indices.to_numpy()][row], value)
+            next_to = (row[1:] == row[:-1]) & (pieces[1:] == pieces[:-1])
+            alive = np.ones(len(row), bool)
+            for size, bitmap in enumerate(frequent, 1):
+                alive &= (bitmap[hashes >> np.uint64(70 - FILTER_BITS)] >> (hashes >> np.uint64(64 - FILTER_BITS) & np.uint64(63)) & np.uint64(1)).astype(bool)
+                # Occurrences at adjacent positions of a piece make one that is a word longer.
+                alive = np.append(alive[:-1] & alive[1:] & next_to, False)
+                at = np.flatnonzero(alive)
+                dense = np.unique(code[at], return_inverse=True)[1]
+                code, longer = np.zeros_like(code), np.zeros_like(hashes)
+                code[at] = dense << 32 | word[at + size]
+                longer[at] = _extended(hashes[at], value[at + size])
+                hashes = longer
+            at = np.flatnonzero(alive & (place < batch.column(1).to_numpy()[row]))
+            first, counts = np.unique(code[at], return_index=True, return_counts=True)[1:]
+            at = at[first]
+            phrase = pc.binary_join_element_wise(*(words.take(pa.array(at + i)) for i in range(length)), " ")
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[at])), phrase, pa.array(counts.astype(np.int64))], ["lang", "phrase", "f"])
+
+    return found.mapInArrow(run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+
+
+def phrase_bitmap(phrases: DataFrame) -> np.ndarray:
+    """A bit for the hash of each phrase in ``lang, phrase``; always 2 ** FILTER_BITS bits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = _hashes(batch.column(0).to_pylist())
+            words = [p.split(" ") for p in batch.column(1).to_pylist()]
+            for i in range(max(map(len, words), default=0)):
+                hashes = _extended(hashes, _hashes([w[i] for w in words]))
+            bit = np.uint64(1) << (hashes >> np.uint64(64 - FILTER_BITS) & np.uint64(63))
+            yield pa.RecordBatch.from_arrays([pa.array((hashes >> np.uint64(70 - FILTER_BITS)).astype(np.int64)), pa.array(bit.view(np.int64))], ["slot", "bits"])
+
+    rows = phrases.select("lang", "phrase").mapInArrow(run, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    bitmap[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bitmap
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -105,6 +152,11 @@ def _score(a: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", wide(a) * wide(a) * F.lit(1_000_000).cast("decimal(7,0)"), wide(left) * wide(right))
 
 
+def _part(first: int, count: int, length: int) -> Column:
+    """Words ``first`` to ``first + count - 1`` of a phrase of ``length`` words."""
+    return F.substring_index(F.substring_index("phrase", " ", first + count), " ", -count) if first + count < length else F.substring_index("phrase", " ", -count)
+
+
 def collocations(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 3, min_count: int = 10, absorb_percent: int = 50, top: int = 2000,
 ) -> DataFrame:
@@ -114,32 +166,33 @@ def collocations(
     ``min_count`` times (``a``).  Its score compares that with the counts ``l``
     and ``r`` of its parts at the weakest cut.  A phrase is left out if a longer
     frequent phrase holds it in ``absorb_percent`` of its occurrences or more.
-    A-Z count as lower case; a missing language is ``und``; null and empty texts
-    have no words.  Repeated rows count each time; other columns are ignored.
+    ``n`` counts the words of the language.  A-Z count as lower case; a missing
+    language is ``und``; null and empty texts have no words.  Repeated rows count
+    each time; other columns are ignored.
     """
-    totals, dictionary, levels = frequent_phrases(docs, text_col, lang_col, longest, min_count)
-    parts = []
+    found = stored(occurrences(docs, text_col, lang_col, longest - 1), "occurrences")
+    levels, bitmaps = {}, []
+    for length in range(1, longest + 1):
+        levels[length] = stored(phrase_counts(found, length, bitmaps).where(F.col("f") >= min_count), "phrases")
+        if length < longest:
+            bitmaps = [*bitmaps, phrase_bitmap(levels[length])]
+
+    kept = []
     for length in range(2, longest + 1):
-        phrases = levels[length].withColumnRenamed("f", "a")
+        rows = levels[length].withColumnRenamed("f", "a")
         for cut in range(1, length):
-            for side, first, count in (("l", 1, cut), ("r", cut + 1, length - cut)):
-                part = levels[count].toDF(*_names(count, first), f"{side}{cut}")
-                phrases = phrases.join(part, _names(count, first))
+            for side, first, count in (("l", 0, cut), ("r", cut, length - cut)):
+                rows = rows.withColumn("part", _part(first, count, length)).join(levels[count].toDF("lang", "part", f"{side}{cut}"), ["lang", "part"])
+        holders = [levels[more].select("lang", _part(first, length, more).alias("phrase"), "f")
+                   for more in range(length + 1, longest + 1) for first in range(more - length + 1)]
+        if holders:
+            most = reduce(DataFrame.union, holders).groupBy("lang", "phrase").agg(F.max("f").alias("most"))
+            rows = rows.join(most, ["lang", "phrase"], "left").where(F.col("most").isNull() | (F.col("most") * 100 < F.col("a") * absorb_percent))
         weakest = F.array_min(F.array(*[
             F.struct(_score(F.col("a"), F.col(f"l{k}"), F.col(f"r{k}")).alias("score"), F.lit(k).alias("cut"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r"))
             for k in range(1, length)]))
-        holders = [levels[more].select(*[F.col(n).alias(w) for n, w in zip(_names(length, first), _names(length))], F.col("f").alias("most"))
-                   for more in range(length + 1, longest + 1) for first in range(1, more - length + 2)]
-        if holders:
-            most = reduce(DataFrame.union, holders).groupBy(*_names(length)).agg(F.max("most").alias("most"))
-            phrases = phrases.join(most, _names(length), "left").where(
-                F.col("most").isNull() | (F.col("most") * 100 < F.col("a") * absorb_percent))
-        named = phrases.select("a", weakest.alias("weakest"), *_names(length))
-        for i, w in enumerate(_names(length)):
-            words = dictionary.select(F.col("id").alias(w), F.col("word").alias(f"word{i}"), *(["lang"] if i == 0 else []))
-            named = named.join(words, w)
-        parts.append(named.select("lang", F.concat_ws(" ", *[f"word{i}" for i in range(length)]).alias("phrase"), "a", "weakest.l", "weakest.r", "weakest.score"))
-    rows = reduce(DataFrame.union, parts)
+        kept.append(rows.select("lang", "phrase", "a", weakest.alias("weakest")).select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score"))
     rank = F.expr("row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase)")
-    best = rows.withColumn("rank", rank).where(F.col("rank") <= top)
+    best = reduce(DataFrame.union, kept).withColumn("rank", rank).where(F.col("rank") <= top)
+    totals = found.groupBy("lang").agg(F.sum("own").alias("n"))
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -5,11 +5,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.session import shared_dir
@@ -30,45 +29,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def numbered(rows: DataFrame, name: str) -> DataFrame:
-    """``rows``, stored with a column ``name`` that counts them from 0 in their order.
-
-    Only the number of rows in each part of the table is added up in one place.
-    """
-    parts = stored(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
-    part = F.shiftright(name, 33)
-    sizes = parts.groupBy(part.alias("part")).agg(F.count("*").alias("rows"))
-    before = sizes.select("part", F.expr("sum(rows) OVER (ORDER BY part) - rows").alias("before"))
-    position = F.col("before") + F.col(name) - F.shiftleft("part", 33)
-    return parts.withColumn("part", part).join(F.broadcast(before), "part").withColumn(name, position).select(*parts.columns)
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Session settings for the jobs that run inside the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+def slices(batch: pa.RecordBatch, sizes: list[int], limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut an Arrow batch into runs of rows whose sizes add up to about ``limit``."""
+    first = held = 0
+    for row, size in enumerate(sizes):
+        if row > first and held + size > limit:
+            yield batch.slice(first, row - first)
+            first, held = row, 0
+        held += size
+    if len(sizes) > first:
+        yield batch.slice(first)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows whose texts hold about ``limit``
-    bytes, so that memory does not depend on how long the texts are."""
+    """Runs of rows whose texts hold about ``limit`` bytes, so that memory does
+    not depend on how long the texts are."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
-        first = held = 0
-        for row, size in enumerate(sizes):
-            if row > first and held + size > limit:
-                yield batch.slice(first, row - first)
-                first, held = row, 0
-            held += size
-        if len(sizes) > first:
-            yield batch.slice(first)
+        yield from slices(batch, pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist(), limit)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

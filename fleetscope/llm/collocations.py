@@ -32,7 +32,7 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 # Words of a document that one row of the relation counts.
 RUN_WORDS = 1 << 16
 # Words that a Python worker handles at once.
-SLICE_WORDS = 1 << 20
+SLICE_WORDS = 1 << 18
 # Bits of a bitmap of frequent phrases: 16 MB.
 FILTER_BITS = 27
 
@@ -56,7 +56,7 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     rows = np.searchsorted(bounds, starts, "right") - 1
     pieces = np.cumsum(kind == 2)[starts] + rows
     offsets = np.append(np.cumsum(letter)[starts] - 1, letter.sum()).astype(np.int32)
-    return rows, pieces, pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[letter]]))
+    return rows, pieces.astype(np.int32), pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[letter]]))
 
 
 def occurrences(docs: DataFrame, text_col: str, lang_col: str, overlap: int) -> DataFrame:
@@ -80,7 +80,7 @@ def occurrences(docs: DataFrame, text_col: str, lang_col: str, overlap: int) ->
                 pa.ListArray.from_arrays(bounds, words.take(pa.array(take)))], ["lang", "own", "pieces", "words"])
 
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(run, "lang string, own long, pieces array<long>, words array<string>")
+    return texts.mapInArrow(run, "lang string, own long, pieces array<int>, words array<string>")
 
 
 def _hashes(words: list[str]) -> np.ndarray:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import slices, stored, text_slices
+from fleetscope.llm.common import arrow_rows, slices, stored, text_slices
 
 BLANKS = b" \t"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -33,8 +33,8 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 RUN_WORDS = 1 << 16
 # Words that a Python worker handles at once.
 SLICE_WORDS = 1 << 18
-# Bits of a bitmap of frequent phrases: 16 MB.
-FILTER_BITS = 27
+# Bits of a bitmap of frequent phrases: 4 MB.
+FILTER_BITS = 25
 
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(BLANKS)] = 1
@@ -173,7 +173,8 @@ def collocations(
     found = stored(occurrences(docs, text_col, lang_col, longest - 1), "occurrences")
     levels, bitmaps = {}, []
     for length in range(1, longest + 1):
-        levels[length] = stored(phrase_counts(found, length, bitmaps).where(F.col("f") >= min_count), "phrases")
+        with arrow_rows(docs.sparkSession, 1000):
+            levels[length] = stored(phrase_counts(found, length, bitmaps).where(F.col("f") >= min_count), "phrases")
         if length < longest:
             bitmaps = [*bitmaps, phrase_bitmap(levels[length])]
 

@@ -10,10 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import (
-    byte_bpe, collocations, decontamination, embedding_dedup, hilbert_sharding, language_id, passage_dedup, simhash_dedup, token_attribution,
+    byte_bpe, collocations, decontamination, embedding_dedup, hilbert_sharding, language_id, passage_dedup, simhash_dedup, token_attribution, url_filter,
 )
 from fleetscope.sources.tables import read_table
 
+# Domains and sections that are known to be wanted or unwanted.
+URL_RULES = [
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+]
+
 
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate embeddings: links and component of every vector."""
@@ -74,3 +83,8 @@ def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of every language."""
     return collocations.collocations(read_table(spark, folder, "documents"), longest=3, min_count=10, absorb_percent=50, top=2000)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is wanted, by its URL."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import (
-    byte_bpe, collocations, decontamination, embedding_dedup, hilbert_sharding, language_id, passage_dedup, simhash_dedup, token_attribution, url_filter,
+    byte_bpe, collocations, decontamination, embedding_dedup, hilbert_sharding, language_id, passage_dedup, prefix_trie, simhash_dedup,
+    token_attribution, url_filter,
 )
 from fleetscope.sources.tables import read_table
 
@@ -88,3 +89,10 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is wanted, by its URL."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of the conversations, each opened with up to three turns
+    of the first conversation of its twenty."""
+    head = F.crc32(F.encode(F.col("conv_id").cast("string"), "UTF-8")) % 4
+    return prefix_trie.prefix_trie(read_table(spark, folder, "conversations"), F.expr("conv_id - conv_id % 20"), head, longest_head=3)

@@ -32,7 +32,7 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 # Words of a document that one row of the relation counts.
 RUN_WORDS = 1 << 16
 # Words that a Python worker handles at once.
-SLICE_WORDS = 1 << 18
+SLICE_WORDS = 1 << 19
 # Bits of a bitmap of frequent phrases: 4 MB.
 FILTER_BITS = 25
 
@@ -60,27 +60,26 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def occurrences(docs: DataFrame, text_col: str, lang_col: str, overlap: int) -> DataFrame:
-    """``lang, own, pieces, words``: the words of a stretch of a document with the
-    number of their piece.  The first ``own`` words belong to the row; up to
-    ``overlap`` more are copies of the words that follow."""
+    """``lang, own, pieces, sizes, words``: for the words of a stretch of a document
+    the number of their piece and their length, as packed integers, and their
+    text without anything between.  The first ``own`` words belong to the row; up
+    to ``overlap`` more are copies of the words that follow."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1):
             rows, pieces, words = split_words(part.column(1))
+            bounds = np.frombuffer(words.buffers()[1], np.int32)
+            sizes, text = np.diff(bounds), memoryview(words.buffers()[2])
             ends = np.searchsorted(rows, np.arange(part.num_rows), "right").tolist()
-            cuts = [(row, at, min(at + RUN_WORDS, end), min(at + RUN_WORDS + overlap, end))
+            cuts = [(row, min(RUN_WORDS, end - at), at, min(at + RUN_WORDS + overlap, end))
                     for row, (first, end) in enumerate(zip([0, *ends], ends)) for at in range(first, end, RUN_WORDS)]
-            if not cuts:
-                continue
-            row, first, own, last = np.array(cuts, np.int64).T
-            take = np.concatenate([np.arange(a, b) for a, b in zip(first, last)])
-            bounds = pa.array(np.concatenate(([0], np.cumsum(last - first))), pa.int32())
             yield pa.RecordBatch.from_arrays([
-                part.column(0).take(pa.array(row)), pa.array(own - first), pa.ListArray.from_arrays(bounds, pa.array(pieces[take])),
-                pa.ListArray.from_arrays(bounds, words.take(pa.array(take)))], ["lang", "own", "pieces", "words"])
+                part.column(0).take(pa.array([c[0] for c in cuts], pa.int64())), pa.array([c[1] for c in cuts], pa.int64()),
+                *(pa.array([column[a:b].tobytes() for *_, a, b in cuts], pa.binary()) for column in (pieces, sizes)),
+                pa.array([bytes(text[bounds[a]:bounds[b]]) for *_, a, b in cuts], pa.binary())], ["lang", "own", "pieces", "sizes", "words"])
 
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(run, "lang string, own long, pieces array<int>, words array<string>")
+    return texts.mapInArrow(run, "lang string, own long, pieces binary, sizes binary, words binary")
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -98,8 +97,10 @@ def phrase_counts(found: DataFrame, length: int, frequent: list[np.ndarray]) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, whole.column(1).to_pylist(), SLICE_WORDS)):
-            words, pieces = batch.column(3).flatten(), batch.column(2).flatten().to_numpy()
-            sizes = pc.list_value_length(batch.column(3)).to_numpy()
+            joined = [b"".join(v.as_buffer() for v in column) for column in batch.columns[2:]]
+            pieces, bounds = np.frombuffer(joined[0], np.int32), np.cumsum(np.frombuffer(b"\0\0\0\0" + joined[1], np.int32), dtype=np.int32)
+            words = pa.StringArray.from_buffers(len(pieces), pa.py_buffer(bounds), pa.py_buffer(joined[2]))
+            sizes = pc.binary_length(batch.column(2)).to_numpy() // 4
             row = np.repeat(np.arange(batch.num_rows), sizes)
             place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             coded, lang = words.dictionary_encode(), batch.column(0).dictionary_encode()
@@ -173,7 +174,7 @@ def collocations(
     found = stored(occurrences(docs, text_col, lang_col, longest - 1), "occurrences")
     levels, bitmaps = {}, []
     for length in range(1, longest + 1):
-        with arrow_rows(docs.sparkSession, 1000):
+        with arrow_rows(docs.sparkSession, 4000):
             levels[length] = stored(phrase_counts(found, length, bitmaps).where(F.col("f") >= min_count), "phrases")
         if length < longest:
             bitmaps = [*bitmaps, phrase_bitmap(levels[length])]

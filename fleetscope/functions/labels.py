@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LABELS_TYPE = "map<string,string>"
@@ -85,3 +85,19 @@ def matches_all(matchers, labels="labels") -> Column:
     for name, op, value in matchers or ():
         cond = cond & matcher(labels, name, op, value)
     return cond
+
+
+def relabel(rows: DataFrame, rules: Iterable[tuple[str, str, str, str]], labels: str = "labels") -> DataFrame:
+    """``rows`` with their label map changed by an ordered list of rules.
+
+    A rule is ``(source, pattern, replacement, target)``.  Where the pattern matches
+    the whole value of the source label (absent reads as ''), the target label
+    becomes the replacement, in which ``$1`` stands for the first group; an empty
+    one removes the label.  Later rules see what earlier ones made.
+    """
+    for source, pattern, replacement, target in rules:
+        value = label(source, labels)
+        made = F.when(full_match(value, pattern), F.regexp_replace(value, r"\A(?s:" + pattern + r")\z", replacement))
+        rows = rows.withColumn("_made", made).withColumn(
+            labels, F.when(F.col("_made").isNull(), F.col(labels)).otherwise(non_empty(with_labels({target: F.col("_made")}, labels)))).drop("_made")
+    return rows

@@ -14,7 +14,7 @@ into one alert table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,11 @@ from fleetscope.functions.grid import SECOND, Grid, micros, to_ts
 from fleetscope.functions.labels import full_match, labels_of_key, matches_all, series_key, with_labels
 from fleetscope.operators.series import counter_rate, divide_vectors, histogram_quantile, instant_vector, safe_divide
 
+# Metrics that the rules with a tunable limit read.
+TUNABLE_METRICS = (
+    "container_restarts_total", "http_requests_total", "http_request_duration_seconds_bucket", "node_cpu_seconds_total",
+    "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes", "node_filesystem_avail_bytes", "node_filesystem_size_bytes",
+)
 ALERT_COLUMNS = ["alertname", "severity", "series_key", "ts", "state", "active_at", "value"]
 
 
@@ -260,16 +265,48 @@ def rule_pack(samples: DataFrame, grid: Grid, logs: DataFrame) -> DataFrame:
 def metric_rules(samples: DataFrame, grid: Grid) -> DataFrame:
     """The nine rules of the pack that read samples.  Each vector is computed
     once, and one pass finds the runs of all rules."""
-    parts = [
-        conditions(down(samples, grid), SERVICE_DOWN),
-        conditions(restart_rate(samples, grid), CONTAINER_RESTARTS),
-        conditions(labelled(error_share(samples, grid), "job"), HIGH_ERROR_RATE, CRITICAL_ERROR_RATE),
-        conditions(latency(samples, grid), HIGH_LATENCY),
-        conditions(labelled(cpu_usage(samples, grid), "instance"), HIGH_CPU),
-        conditions(free_memory(samples, grid), HIGH_MEMORY),
-        conditions(free_disk(samples, grid), DISK_LOW, DISK_CRITICAL),
+    return run_states(reduce(DataFrame.unionByName, [conditions(v, *rules) for v, rules in rule_vectors(samples, grid)]), grid.step)
+
+
+def rule_vectors(samples: DataFrame, grid: Grid) -> list[tuple[DataFrame, tuple[Rule, ...]]]:
+    """Each measured vector with the rules that limit it."""
+    return [(down(samples, grid), (SERVICE_DOWN,)), *tunable_vectors(samples, grid)]
+
+
+def tunable_vectors(samples: DataFrame, grid: Grid) -> list[tuple[DataFrame, tuple[Rule, ...]]]:
+    """The vectors whose rules have a limit that can be tuned."""
+    return [
+        (restart_rate(samples, grid), (CONTAINER_RESTARTS,)),
+        (labelled(error_share(samples, grid), "job"), (HIGH_ERROR_RATE, CRITICAL_ERROR_RATE)),
+        (latency(samples, grid), (HIGH_LATENCY,)),
+        (labelled(cpu_usage(samples, grid), "instance"), (HIGH_CPU,)),
+        (free_memory(samples, grid), (HIGH_MEMORY,)),
+        (free_disk(samples, grid), (DISK_LOW, DISK_CRITICAL)),
     ]
-    return run_states(reduce(DataFrame.unionByName, parts), grid.step)
+
+
+def backtest(vectors: list[tuple[DataFrame, tuple[Rule, ...]]], step: int, threshold_factors, hold_factors) -> DataFrame:
+    """How often each rule would have fired with other limits and hold times.
+
+    A vector is computed once; its condition rows are copied for each limit.  A
+    hold time does not change the runs of true conditions, only from which tick
+    on they fire, so all hold times are read off one row per run.
+    """
+    copies, settings = [], []
+    for vector, rules in vectors:
+        scaled = []
+        for rule in rules:
+            for factor in threshold_factors:
+                scaled.append(replace(rule, alertname=f"{rule.alertname} {factor!r}", limit=rule.limit * factor))
+                settings += [(rule.alertname, scaled[-1].alertname, float(factor), float(hold), -int(-rule.hold_s * hold * SECOND // step) * step) for hold in hold_factors]
+        copies.append(conditions(vector, *scaled))
+    runs = run_states(reduce(DataFrame.unionByName, copies), step).groupBy("alertname", "series_key", "active_at").agg(F.max("ts").alias("last_ts"))
+    tried = runs.sparkSession.createDataFrame(settings, "rule string, alertname string, threshold_factor double, hold_factor double, wait long")
+    firing = F.floor((micros("last_ts") - micros("active_at") - F.col("wait")) / F.lit(step)) + 1
+    fired = tried.join(runs, "alertname", "left").withColumn("ticks", firing).withColumn("fires", F.coalesce(F.col("ticks") > 0, F.lit(False)))
+    return fired.groupBy(F.col("rule").alias("alertname"), "threshold_factor", "hold_factor").agg(
+        F.count_if("fires").alias("episodes"), F.count_distinct(F.when(F.col("fires"), F.col("series_key"))).alias("series"),
+        (F.coalesce(F.sum(F.when(F.col("fires"), F.col("ticks"))), F.lit(0)) * F.lit(step // SECOND)).cast("long").alias("firing_s"))
 
 
 RUNS_SCHEMA = "alertname string, series_key string, active_at timestamp, last_ts timestamp, new boolean, fired boolean"
@@ -345,6 +382,26 @@ def episodes(alerts: DataFrame, last_tick: Column, step: int = 15 * SECOND) -> D
     )
 
 
+def incidents(eps: DataFrame) -> DataFrame:
+    """Episodes of one job that overlap or touch, directly or through others, as one row:
+    ``job, started_at, ended_at, severity, alerts, episodes``.
+
+    In order of their start, an episode opens a new incident if all before it
+    ended earlier.  An open episode never ends, and so neither does its incident.
+    """
+    never = F.lit("9999-12-31").cast("timestamp")
+    rows = eps.select(F.coalesce(labels_of_key("series_key")["job"], F.lit("")).alias("job"), "alertname", "severity", "active_at",
+                      F.coalesce("resolved_at", never).alias("until"))
+    before = Window.partitionBy("job").orderBy("active_at", "until")
+    reached = F.max("until").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("opens", F.coalesce(F.col("active_at") > reached, F.lit(True)))
+    rows = rows.withColumn("incident", F.count_if("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    return rows.groupBy("job", "incident").agg(
+        F.min("active_at").alias("started_at"), F.max("until").alias("until"), F.min("severity").alias("severity"),
+        F.array_sort(F.collect_set("alertname")).alias("alerts"), F.count("*").alias("episodes"),
+    ).select("job", "started_at", F.when(F.col("until") < never, F.col("until")).alias("ended_at"), "severity", "alerts", "episodes")
+
+
 def episode_stats(eps: DataFrame) -> DataFrame:
     firing_s = F.when(
         F.col("resolved_at").isNotNull(), (micros("resolved_at") - micros("fired_at")) / F.lit(float(SECOND))

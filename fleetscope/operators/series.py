@@ -224,3 +224,26 @@ def bucket_quantile(grouped: DataFrame, q: float, buckets: str = "b") -> DataFra
         )
 
     return grouped.withColumn("value", F.aggregate(b, init, step, finish))
+
+
+COUNTER_NAME = r"_(total|bucket|sum|count)$"
+
+
+def hourly_rollup(samples: DataFrame) -> DataFrame:
+    """One row per series and hour: ``samples``, the least, largest, mean and last
+    value, and for counters the ``increase``, a reset counting from zero.
+
+    The rise from a series' previous sample belongs to the hour of the later one.
+    Inside an hour it is found among the hour's samples, over the border from the
+    last value of the hour before, so no task sees a whole series.  NaN is left out.
+    """
+    key = [*SERIES, "hour"]
+    rise = lambda now, earlier: F.when(now < earlier, now).otherwise(now - earlier)
+    s = samples.filter(F.col("value").isNotNull() & ~F.isnan("value")).select(*SERIES, F.date_trunc("hour", "ts").alias("hour"), "ts", "value")
+    s = s.withColumn("_rise", rise(F.col("value"), F.lag("value").over(Window.partitionBy(*key).orderBy("ts"))))
+    hours = s.groupBy(*key).agg(
+        F.count("*").alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.avg("value").alias("mean_value"),
+        F.max_by("value", "ts").alias("last_value"), F.min_by("value", "ts").alias("_first"), F.coalesce(F.sum("_rise"), F.lit(0.0)).alias("_inside"))
+    carried = F.lag("last_value").over(Window.partitionBy(*SERIES).orderBy("hour"))
+    increase = F.col("_inside") + F.coalesce(rise(F.col("_first"), carried), F.lit(0.0))
+    return hours.withColumn("increase", F.when(F.col("metric").rlike(COUNTER_NAME), increase)).drop("_first", "_inside")

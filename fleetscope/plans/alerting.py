@@ -4,13 +4,15 @@ notification chain (route, inhibit, group, annotate, schedule, render).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.grid import SECOND, micros, to_ts
 from fleetscope.functions.labels import labels_of_key
 from fleetscope.operators import alerts as A
 from fleetscope.operators import notify as N
+from fleetscope.operators.nearest import match_nearest
+from fleetscope.plans.logs import service_errors
 from fleetscope.sources.sinks import output_path, run_path, write_table
 from fleetscope.sources.tables import Catalog
 
@@ -96,7 +98,7 @@ def rule_pack_alerts(cat: Catalog) -> DataFrame:
     ten rules."""
     key = "_rule_pack"
     if key not in cat.memo:
-        rows = A.rule_pack(cat.stored_samples, cat.scrape_grid, cat.logs)
+        rows = A.rule_pack(cat.stored_samples_of(*A.TUNABLE_METRICS, "up"), cat.scrape_grid, cat.logs)
         stored = write_table(rows.select(*A.ALERT_COLUMNS, "labels"), run_path(cat.spark, "alerts"))
         cat.memo[key] = stored
     return cat.memo[key]
@@ -177,34 +179,41 @@ def notification_outbox_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_deploy_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Latest deployment of the alerted job at or before each episode became
-    active: an as-of join done as one sorted pass per job over the union
-    of episodes and deployments, so neither side is broadcast."""
+    active."""
     cat = Catalog(spark, folder)
     eps = _episodes(cat).select(
-        "alertname", "series_key", "active_at", labels_of_key("series_key")["job"].alias("_job"))
-    deps = cat.deployments.filter(F.col("service").isNotNull())
-    with_job = eps.filter(F.col("_job").isNotNull())
-    events = with_job.select(
-        "_job", F.col("active_at").alias("_at"), F.lit(1).alias("_side"),
-        F.lit(None).cast("bigint").alias("_id"),
-        F.struct("alertname", "series_key", "active_at").alias("_ep"),
-        F.lit(None).cast("struct<deploy_id:bigint,ts:timestamp,result:string,image:string>").alias("_dep"),
-    ).unionByName(deps.select(
-        F.col("service").alias("_job"), F.col("ts").alias("_at"), F.lit(0).alias("_side"),
-        F.col("deploy_id").alias("_id"),
-        F.lit(None).cast("struct<alertname:string,series_key:string,active_at:timestamp>").alias("_ep"),
-        F.struct("deploy_id", "ts", "result", "image").alias("_dep"),
-    ))
-    w = Window.partitionBy("_job").orderBy("_at", "_side", F.col("_id").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    matched = events.withColumn("_m", F.last("_dep", ignorenulls=True).over(w)).filter(F.col("_side") == 1).select(
-        F.col("_ep.alertname").alias("alertname"), F.col("_ep.series_key").alias("series_key"),
-        F.col("_ep.active_at").alias("active_at"), "_m")
-    out = eps.select("alertname", "series_key", "active_at").join(
-        matched, ["alertname", "series_key", "active_at"], "left")
-    return out.select(
+        "alertname", "series_key", "active_at", labels_of_key("series_key")["job"].alias("service"), F.col("active_at").alias("ts"))
+    matched = match_nearest(eps, cat.deployments, "service", "ts", prefer="deploy_id", name="_m")
+    return matched.select(
         "alertname", "series_key", "active_at",
         F.col("_m.deploy_id").alias("deploy_id"), F.col("_m.ts").alias("deploy_ts"),
         F.col("_m.result").alias("result"), F.col("_m.image").alias("image"),
         ((micros("active_at") - micros(F.col("_m.ts"))) / F.lit(float(SECOND))).alias("seconds_before"),
     )
+
+
+def incident_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The post-mortem record: every incident of a job with its alerts, the error
+    lines its containers wrote meanwhile, and the deployment before it."""
+    cat = Catalog(spark, folder)
+    found = write_table(A.incidents(_episodes(cat)), run_path(spark, "incidents")).withColumnRenamed("job", "service").withColumn("ts", F.col("started_at"))
+    # Incidents of a job never overlap, so a line belongs to the last one begun or to none.
+    errors = service_errors(cat.logs).groupBy("service", "ts").agg(F.count("*").alias("lines"))
+    inside = match_nearest(errors, found.select("service", "ts", "ended_at"), "service", "ts", prefer="ended_at", name="incident").where(
+        F.col("incident").isNotNull() & (F.col("incident.ended_at").isNull() | (F.col("ts") < F.col("incident.ended_at"))))
+    counted = inside.groupBy("service", F.col("incident.ts").alias("ts")).agg(F.sum("lines").alias("error_lines"))
+    named = F.col("service") != ""
+    return match_nearest(found.join(counted, ["service", "ts"], "left"), cat.deployments, "service", "ts", prefer="deploy_id", name="deployed").select(
+        F.col("service").alias("job"), "started_at", "ended_at", "severity", "alerts", "episodes",
+        F.when(named, F.coalesce("error_lines", F.lit(0))).otherwise(F.lit(0)).alias("error_lines"),
+        F.when(named, F.col("deployed.deploy_id")).alias("deploy_id"), F.when(named, F.col("deployed.ts")).alias("deploy_ts"))
+
+
+THRESHOLD_FACTORS = (0.8, 1.0, 1.2)
+HOLD_FACTORS = (0.5, 1.0, 2.0)
+
+
+def alert_threshold_backtest(spark: SparkSession, folder: str, threshold_factors=THRESHOLD_FACTORS, hold_factors=HOLD_FACTORS) -> DataFrame:
+    """How often each tunable rule would have fired over the stored history."""
+    cat = Catalog(spark, folder)
+    return A.backtest(A.tunable_vectors(cat.stored_samples_of(*A.TUNABLE_METRICS), cat.scrape_grid), cat.scrape_grid.step, threshold_factors, hold_factors)

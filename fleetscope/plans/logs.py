@@ -7,10 +7,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.grid import SECOND, micros, to_ts
-from fleetscope.functions.labels import full_match
+from fleetscope.functions.grid import SECOND, floor_tick, micros, to_ts
+from fleetscope.functions.labels import full_match, relabel, series_key, with_labels
+from fleetscope.operators.nearest import match_nearest
 from fleetscope.operators.requests import route_request, route_requests as route_request_rows, top_k_per_group
-from fleetscope.sources.container_logs import ingest_container_logs
+from fleetscope.sources.container_logs import container_name, ingest_container_logs, parse_lines
 from fleetscope.sources.host_logs import ingest_host_logs as host_log_rows
 from fleetscope.sources.jsonfields import is_object, parse_json, string_field
 from fleetscope.sources.sinks import output_path, write_daily, write_table
@@ -35,6 +36,35 @@ def ingest_host_logs(spark: SparkSession, folder: str) -> DataFrame:
     return host_log_rows(Catalog(spark, folder).raw("host_logs"))
 
 
+KILL = r"Out of memory: Killed process ([0-9]+) \(([^)]*)\)"
+KERNEL = r"^[A-Z][a-z]{2} +\d{1,2} \d{2}:\d{2}:\d{2} \S+ kernel(?:\[\d*\])?:"
+
+
+def oom_kills(host_logs: DataFrame, memory: DataFrame, containers: DataFrame, step: int) -> DataFrame:
+    """Kernel lines that report a process killed for lack of memory, with the
+    memory use of the host at that time and its container that stopped next.
+
+    ``memory`` has ``instance, ts, mem_pct``, a row per tick.
+    """
+    kills = host_logs.filter(F.col("line").rlike(KERNEL) & F.col("line").rlike(KILL)).select(
+        "line_id", "host", "ts", F.regexp_extract("line", KILL, 1).alias("pid"), F.regexp_extract("line", KILL, 2).alias("process"),
+        F.concat("host", F.lit(":9100")).alias("instance"), to_ts(floor_tick(micros("ts"), step)).alias("tick"))
+    kills = kills.join(memory.select("instance", F.col("ts").alias("tick"), "mem_pct"), ["instance", "tick"], "left").drop("instance", "tick")
+    stopped = containers.select("host", F.col("finished_at").alias("ts"), "container_id", container_name(F.col("name")).alias("container"))
+    return match_nearest(kills, stopped, "host", "ts", prefer="container_id", after=True, name="stopped").select(
+        "line_id", "host", "ts", "pid", "process", "mem_pct", "stopped.container_id", "stopped.container",
+        ((micros(F.col("stopped.ts")) - micros("ts")) / F.lit(float(SECOND))).alias("stopped_after_s"))
+
+
+def oom_kill_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every out-of-memory kill on the hosts, beside what was going on there."""
+    from fleetscope.plans.dashboards import MEMORY_METRICS, memory_usage
+
+    cat = Catalog(spark, folder)
+    memory = memory_usage(cat.samples_of(*MEMORY_METRICS), cat.scrape_grid)
+    return oom_kills(host_log_rows(cat.raw("host_logs")), memory, cat.raw("containers"), cat.scrape_grid.step)
+
+
 def access_logs_to_requests(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog(spark, folder)
     return write_table(cat.requests, output_path(spark, folder, "requests")).select(*REQUEST_COLUMNS)
@@ -119,6 +149,54 @@ def is_error_level(level: Column) -> Column:
     return F.coalesce(F.lower(F.trim(level)).isin("error", "critical"), F.lit(False))
 
 
+def service_errors(logs: DataFrame) -> DataFrame:
+    """Error lines with ``service``, the container name up to its first '-'."""
+    return logs.filter(is_error_level(F.col("level"))).withColumn("service", F.substring_index("container", "-", 1))
+
+
+def error_log_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Error messages of each service with runs of digits masked, how often and
+    when they came, and the deployment after which each first appeared.
+
+    Lines are counted by pattern and container before they are shuffled."""
+    cat = Catalog(spark, folder)
+    pattern = F.regexp_replace("message", "[0-9]+", "#")
+    rows = service_errors(cat.logs).filter(F.col("message").isNotNull()).groupBy("service", pattern.alias("pattern"), "container").agg(
+        F.count("*").alias("lines"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    rows = rows.groupBy("service", "pattern").agg(
+        F.sum("lines").alias("lines"), F.count("container").alias("containers"), F.min("first_ts").alias("ts"), F.max("last_ts").alias("last_ts"))
+    deployed = cat.deployments.filter(F.col("deploy_id").isNotNull())
+    return match_nearest(rows, deployed, "service", "ts", prefer="deploy_id", name="deployed").select(
+        "service", "pattern", "lines", "containers", F.col("ts").alias("first_ts"), "last_ts", F.col("deployed.deploy_id").alias("deploy_id"))
+
+
+# How container metadata become stream labels: source label, pattern for its
+# whole value, replacement, target label.
+RELABEL_RULES = (
+    ("__meta_docker_container_name", "/(.*)", "$1", "container"),
+    ("__meta_docker_container_image", "(.*)", "$1", "image"),
+    ("", ".*", "docker", "job"),
+)
+
+
+def log_stream_inventory(spark: SparkSession, folder: str, rules=RELABEL_RULES) -> DataFrame:
+    """The log streams that ``rules`` make of the containers, with their size.
+
+    Lines are counted by container and level first; labels are worked out for
+    those few rows."""
+    cat = Catalog(spark, folder)
+    lines = parse_lines(cat.raw("container_lines")).select(
+        "line_id", "container_id", "level", "ts", F.octet_length("line").cast("long").alias("bytes")).dropDuplicates(["line_id"])
+    totals = lambda n: [n.alias("lines"), F.sum("bytes").alias("bytes"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    counted = lines.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")}).groupBy("container_id", "level").agg(*totals(F.count("*")))
+    meta = cat.raw("containers").select("container_id", F.create_map(
+        F.lit("__meta_docker_container_name"), F.col("name"), F.lit("__meta_docker_container_image"), F.col("image")).alias("labels"))
+    rows = counted.join(meta, "container_id", "left").withColumn("labels", F.coalesce("labels", F.create_map().cast("map<string,string>")))
+    rows = relabel(rows, rules).withColumn("labels", F.map_filter("labels", lambda k, _: ~k.startswith("__")))
+    key = series_key(F.when(F.coalesce("level", F.lit("")) != "", with_labels({"level": F.col("level")})).otherwise(F.col("labels")))
+    return rows.groupBy(key.alias("series_key")).agg(*totals(F.sum("lines"))).select("series_key", "lines", "bytes", "first_ts", "last_ts")
+
+
 def log_volume(logs: DataFrame, by: list[str]) -> DataFrame:
     out = logs.groupBy(*by, F.date_trunc("minute", "ts").alias("minute")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -136,13 +214,13 @@ def correlate_logs_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Log counts per service and minute beside the mean request rate of
     the job of that name; both sides are aggregated to (service, minute)
     before the full outer join."""
-    from fleetscope.plans.dashboards import service_health
+    from fleetscope.plans.dashboards import SERVICE_METRICS, service_health
 
     cat = Catalog(spark, folder)
     named = cat.logs.filter(F.col("container").isNotNull()).withColumn(
         "service", F.substring_index("container", "-", 1))
     left = log_volume(named, ["service"]).select("service", "minute", F.col("lines").alias("log_lines"), "error_lines")
-    health = service_health(cat.stored_samples, cat.scrape_grid).filter(F.col("request_rate").isNotNull())
+    health = service_health(cat.stored_samples_of(*SERVICE_METRICS), cat.scrape_grid).filter(F.col("request_rate").isNotNull())
     right = health.groupBy(F.col("job").alias("service"), F.date_trunc("minute", "ts").alias("minute")).agg(
         F.avg("request_rate").alias("mean_request_rate"))
     return left.join(right, ["service", "minute"], "full_outer").select(

@@ -31,9 +31,16 @@ def scrape_ingest_daily(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("metric", "series_key", "labels", "ts", "value", "day")
 
 
+def samples_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples by series and hour, kept when the raw ones expire.  The table is
+    stored by hour, so a rerun replaces the hours it covers and no others."""
+    rollup = S.hourly_rollup(Catalog(spark, folder).samples)
+    return write_daily(rollup, output_path(spark, folder, "samples_hourly"), day_col="hour", order=("metric", "series_key")).select(*rollup.columns)
+
+
 def counter_rate(spark: SparkSession, folder: str, metric: str = "http_requests_total", range_s: float = 300) -> DataFrame:
     cat = Catalog(spark, folder)
-    return S.counter_rate(cat.samples, cat.scrape_grid, range_s, metric=metric).select(*VECTOR_COLUMNS)
+    return S.counter_rate(cat.samples_of(metric), cat.scrape_grid, range_s, metric=metric).select(*VECTOR_COLUMNS)
 
 
 def instant_vector(spark: SparkSession, folder: str, metric: str | None = None, lookback_s: float = 300) -> DataFrame:
@@ -55,21 +62,21 @@ def gauge_last_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram_quantile(spark: SparkSession, folder: str, q: float = 0.99) -> DataFrame:
     cat = Catalog(spark, folder)
-    buckets = S.counter_rate(cat.samples, cat.scrape_grid, 300, metric="http_request_duration_seconds_bucket")
+    buckets = S.counter_rate(cat.samples_of("http_request_duration_seconds_bucket"), cat.scrape_grid, 300)
     return S.histogram_quantile(buckets, q)
 
 
 def select_series(spark: SparkSession, folder: str, metric: str | None = "http_requests_total",
                   matchers=(("status_code", "=~", "5.."),)) -> DataFrame:
     cat = Catalog(spark, folder)
-    return S.select_series(cat.samples, metric, matchers).select(*VECTOR_COLUMNS)
+    return S.select_series(cat.samples_of(*[metric] if metric else []), metric, matchers).select(*VECTOR_COLUMNS)
 
 
 def divide_vectors(spark: SparkSession, folder: str, numerator: str = "node_memory_MemAvailable_bytes",
                    denominator: str = "node_memory_MemTotal_bytes", matchers=()) -> DataFrame:
     cat = Catalog(spark, folder)
-    num = S.instant_vector(S.select_series(cat.samples, numerator, matchers), cat.scrape_grid)
-    den = S.instant_vector(S.select_series(cat.samples, denominator, matchers), cat.scrape_grid)
+    num = S.instant_vector(S.select_series(cat.samples_of(numerator), numerator, matchers), cat.scrape_grid)
+    den = S.instant_vector(S.select_series(cat.samples_of(denominator), denominator, matchers), cat.scrape_grid)
     return S.divide_vectors(num, den)
 
 

@@ -43,7 +43,7 @@ def event_time(text: Column, strict: bool = False) -> Column:
 
 def container_name(name: Column) -> Column:
     """Container name without one leading '/'."""
-    return F.when(name.startswith("/"), F.expr("substring(name, 2)")).otherwise(name)
+    return F.when(name.startswith("/"), F.substring(name, 2, 1 << 30)).otherwise(name)
 
 
 def log_series_key(container: Column, image: Column, job: Column, level: Column) -> Column:
@@ -58,6 +58,18 @@ def log_series_key(container: Column, image: Column, job: Column, level: Column)
     return F.to_json(F.map_from_entries(kept))
 
 
+def parse_lines(lines: DataFrame, strict_time: bool = False) -> DataFrame:
+    """Lines with ``level``, ``message``, event time ``ts`` and collection time
+    ``ingest_ts``.  Repeated deliveries are dropped after this, so that only
+    the fields a job reads are shuffled."""
+    v = F.col("_v")
+    obj = is_object(v)
+    event = event_time(F.when(obj, string_field(v, "timestamp")), strict_time)
+    return lines.withColumn("_v", parse_json(F.col("line"))).select(
+        "line_id", "container_id", "line", F.when(obj, string_field(v, "level")).alias("level"),
+        F.when(obj, string_field(v, "message")).alias("message"), F.coalesce(event, F.col("ts")).alias("ts"), F.col("ts").alias("ingest_ts"))
+
+
 def ingest_container_logs(lines: DataFrame, containers: DataFrame, strict_time: bool = False,
                           dedupe: bool = True) -> DataFrame:
     """The log table: one row per distinct line_id, columns ``LOG_COLUMNS``.
@@ -71,19 +83,8 @@ def ingest_container_logs(lines: DataFrame, containers: DataFrame, strict_time:
         container_name(F.col("name")).alias("container"),
         F.col("image"),
     )
-    v = parse_json(F.col("line"))
-    obj = is_object(v)
-    parsed = (
-        (lines.dropDuplicates(["line_id"]) if dedupe else lines)
-        .join(meta, "container_id", "left")
-        .withColumn("_v", v)
-        .withColumn("level", F.when(obj, string_field(F.col("_v"), "level")))
-        .withColumn("message", F.when(obj, string_field(F.col("_v"), "message")))
-        .withColumn("_event", event_time(F.when(obj, string_field(F.col("_v"), "timestamp")), strict_time))
-        .withColumn("ingest_ts", F.col("ts"))
-        .withColumn("ts", F.coalesce(F.col("_event"), F.col("ingest_ts")))
-        .withColumn("job", F.lit("docker"))
-    )
+    parsed = parse_lines(lines, strict_time)
+    parsed = (parsed.dropDuplicates(["line_id"]) if dedupe else parsed).join(meta, "container_id", "left").withColumn("job", F.lit("docker"))
     return parsed.select(
         "line_id", "ts", "ingest_ts", "container", "image", "job", "level", "message",
         log_series_key(F.col("container"), F.col("image"), F.col("job"), F.col("level")).alias("series_key"),

@@ -80,7 +80,13 @@ def target_static_labels(targets: DataFrame) -> DataFrame:
     )
 
 
-def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
+def line_metric(line: Column) -> Column:
+    """What stands before the labels or the value: the metric name, if the line is valid."""
+    return F.substring_index(F.substring_index(F.substring_index(line, "{", 1), " ", 1), "\t", 1)
+
+
+def ingest_scrapes(scrapes: DataFrame, targets: DataFrame, metrics: tuple[str, ...] = ()) -> ScrapeIngest:
+    """Samples and rejected lines; with ``metrics``, other lines are not parsed at all."""
     # Re-delivered scrapes share a scrape_id and are identical.  They are not
     # deduplicated up front (that would shuffle every body): their samples
     # collapse in the per-series, per-instant reduction below, and their
@@ -89,7 +95,7 @@ def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
     scr = scr.withColumn("static", F.coalesce("static", F.create_map().cast("map<string,string>")))
     own = F.create_map(F.lit("job"), F.col("job"), F.lit("instance"), F.col("instance"))
 
-    up = scr.select(
+    up = scr.filter(F.lit(not metrics or "up" in metrics)).select(
         F.lit("up").alias("metric"),
         F.map_concat("static", own).alias("labels"),
         "ts",
@@ -101,6 +107,7 @@ def ingest_scrapes(scrapes: DataFrame, targets: DataFrame) -> ScrapeIngest:
         .select("scrape_id", "ts", "job", "instance", "static", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
         .withColumn("line", F.regexp_replace("line", "\r$", ""))
         .filter((F.trim("line") != "") & ~F.col("line").startswith("#"))
+        .filter(line_metric(F.col("line")).isin(*metrics) if metrics else F.lit(True))
         .withColumn("metric", F.regexp_extract("line", _LINE, 1))
         .withColumn("lbl", F.regexp_extract("line", _LINE, 2))
         .withColumn("raw_value", F.regexp_extract("line", _LINE, 3))

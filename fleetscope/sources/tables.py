@@ -59,6 +59,19 @@ class Catalog:
         from fleetscope.sources.sinks import run_path, write_daily
         return write_daily(self.samples, run_path(self.spark, "samples"), order=("metric", "series_key"))
 
+    def samples_of(self, *metrics: str) -> DataFrame:
+        """The samples of some metrics; lines of others are not parsed."""
+        from fleetscope.sources.scrapes import ingest_scrapes
+        return ingest_scrapes(self.raw("scrapes"), self.raw("targets"), metrics).samples.withColumn("day", F.to_date("ts"))
+
+    def stored_samples_of(self, *metrics: str) -> DataFrame:
+        """The samples of some metrics, written once for this run, for jobs that
+        read them several times."""
+        from fleetscope.sources.sinks import run_path, write_table
+        if metrics not in self.memo:
+            self.memo[metrics] = write_table(self.samples_of(*metrics), run_path(self.spark, "samples"))
+        return self.memo[metrics]
+
     @cached_property
     def scrape_rejects(self) -> DataFrame:
         from fleetscope.sources.scrapes import ingest_scrapes

@@ -60,8 +60,8 @@ def log_series_key(container: Column, image: Column, job: Column, level: Column)
 
 def parse_lines(lines: DataFrame, strict_time: bool = False) -> DataFrame:
     """Lines with ``level``, ``message``, event time ``ts`` and collection time
-    ``ingest_ts``.  Repeated deliveries are dropped after this, so that only
-    the fields a job reads are shuffled."""
+    ``ingest_ts``.  A job that reads few fields drops repeated deliveries after
+    this, so that only those fields are shuffled."""
     v = F.col("_v")
     obj = is_object(v)
     event = event_time(F.when(obj, string_field(v, "timestamp")), strict_time)
@@ -83,8 +83,8 @@ def ingest_container_logs(lines: DataFrame, containers: DataFrame, strict_time:
         container_name(F.col("name")).alias("container"),
         F.col("image"),
     )
-    parsed = parse_lines(lines, strict_time)
-    parsed = (parsed.dropDuplicates(["line_id"]) if dedupe else parsed).join(meta, "container_id", "left").withColumn("job", F.lit("docker"))
+    parsed = parse_lines(lines.dropDuplicates(["line_id"]) if dedupe else lines, strict_time)
+    parsed = parsed.join(meta, "container_id", "left").withColumn("job", F.lit("docker"))
     return parsed.select(
         "line_id", "ts", "ingest_ts", "container", "image", "job", "level", "message",
         log_series_key(F.col("container"), F.col("image"), F.col("job"), F.col("level")).alias("series_key"),

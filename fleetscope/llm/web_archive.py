@@ -5,10 +5,12 @@ its record id, and keep its target, date and digests."""
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,45 +19,105 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.common import text_slices
 
-UNSEEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>", re.I | re.S)
+HIDING = re.compile(r"<!--|<(script|style|template|noscript|head)\b", re.I)
 BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|blockquote|pre|hr)\b[^>]*>", re.I)
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
+TITLE = re.compile(r"<title[^<>]*>", re.I)
+TITLE_END = re.compile(r"</title", re.I)
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\s[^>]*?href\s*=\s*[\"']([^\"'>]+)", re.I)
+# Python's own codecs that are no character sets of pages.
+NO_CHARSETS = ("idna", "punycode", "undefined", "unicode-escape", "raw-unicode-escape")
+LINK = re.compile(r"<a\s[^<>]*?href\s*=\s*[\"']([^\"'>]+)", re.I)
 
 
 def one_line(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def shown(page: str) -> str:
+    """``page`` without comments, scripts and other elements that are not shown.
+
+    One scan forward: an end tag found missing once is not looked for again, so
+    pages of unclosed tags take no longer than others.
+    """
+    kept, at, missing = [], 0, set()
+    for found in HIDING.finditer(page):
+        tag = (found[1] or "").lower()
+        if found.start() < at or tag in missing:
+            continue
+        end = re.compile(rf"</{tag}\s*>" if tag else "-->", re.I).search(page, found.end())
+        if end:
+            kept += [page[at:found.start()], " "]
+            at = end.end()
+        else:
+            missing.add(tag)
+    return "".join([*kept, page[at:]])
+
+
+def without(tags: re.Pattern[str], text: str, instead: str) -> str:
+    """``text`` with its tags replaced; behind the last ``>`` there can be none."""
+    last = text.rfind(">") + 1
+    return tags.sub(instead, text[:last]) + text[last:]
+
+
 def plain_text(page: str) -> str:
     """The text a reader sees, one line for each block of the page."""
-    lines = (one_line(TAG.sub("", line)) for line in BREAK.sub("\n", UNSEEN.sub(" ", page)).split("\n"))
+    lines = (one_line(without(TAG, line, "")) for line in without(BREAK, shown(page), "\n").split("\n"))
     return "\n".join(line for line in lines if line)
 
 
-def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, header fields (names in lower case) and body."""
+def page_title(page: str) -> str | None:
+    start = TITLE.search(page)
+    end = start and TITLE_END.search(page, start.end())
+    return one_line(page[start.end():end.start()]) if end else None
+
+
+def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, header fields (names in lower case, repeated ones kept) and body."""
     head, _, body = block.partition(b"\r\n\r\n")
     status, *fields = head.decode("latin-1").split("\r\n")
-    return status, {k.strip().lower(): v.strip() for k, sep, v in (f.partition(":") for f in fields) if sep}, body
+    return status, [(k.strip().lower(), v.strip()) for k, sep, v in (f.partition(":") for f in fields) if sep], body
+
+
+def unpacked(fields: dict[str, str], body: bytes) -> bytes:
+    """The body without chunk marks and compression; as it is if they are broken."""
+    try:
+        if "chunked" in fields.get("transfer-encoding", "").lower():
+            parts, at = [], 0
+            while size := int(body[at:(start := body.index(b"\r\n", at))].split(b";")[0], 16):
+                parts.append(body[start + 2:start + 2 + size])
+                at = start + 4 + size
+            body = b"".join(parts)
+        for name in reversed(fields.get("content-encoding", "").lower().split(",")):
+            if name.strip() in ("gzip", "x-gzip", "deflate"):
+                raw = name.strip() == "deflate" and body[:1] != b"\x78"
+                body = zlib.decompress(body, -15 if raw else 47)
+    except (ValueError, zlib.error):
+        pass
+    return body
+
+
+def decoded(body: bytes, charset: str) -> str:
+    """The body as text; UTF-8 if the named character set is unknown."""
+    try:
+        codec = codecs.lookup(charset)
+        return body.decode("utf-8" if codec.name in NO_CHARSETS else charset, "replace")
+    except (LookupError, UnicodeError):
+        return body.decode("utf-8", "replace")
 
 
 def derive(headers: dict[str, str], block: bytes) -> list[tuple[str, dict[str, str], bytes]]:
     """``type, headers, block`` of the records made from one response."""
-    status, fields, body = split_response(block)
-    kind = fields.get("content-type", "")
+    status, listed, body = split_response(block)
+    fields = dict(reversed(listed))
+    body, kind = unpacked(fields, body), fields.get("content-type", "")
     charset = CHARSET.search(kind) or CHARSET.search(body[:1024].decode("latin-1"))
-    try:
-        text = body.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        text = body.decode("utf-8", "replace")
+    text = decoded(body, charset[1] if charset else "utf-8")
     page = "html" in kind.lower()
-    title = TITLE.search(text) if page else None
-    facts = [("http-status", status), *((f"http-{k}", v) for k, v in fields.items()), *((f"source-{k.lower()}", v) for k, v in headers.items()),
-             *([("title", one_line(title[1]))] if title else []), *(("outlink", one_line(x)) for x in (LINK.findall(text) if page else []))]
-    made = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in facts).encode())]
+    title = page_title(text) if page else None
+    facts = [("http-status", status), *((f"http-{k}", v) for k, v in listed), *((f"source-{k.lower()}", v) for k, v in headers.items()),
+             *([("title", title)] if title is not None else []), *(("outlink", one_line(x)) for x in (LINK.findall(text) if page else []))]
+    made = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in facts).encode("utf-8", "replace"))]
     if page or kind.lower().startswith("text/"):
         made.append(("conversion", "text/plain; charset=utf-8", (plain_text(text) if page else text).encode("utf-8", "replace")))
     source = headers.get("WARC-Record-ID", "")

@@ -53,7 +53,7 @@ def prose():
     words = ["a", "A", "b", "Bé", "c", "É", "é", "dd", " x"]
     ends = [" ", " ", " ", "\t ", ", ", ".\n", " ", "  "]
     texts = ["".join(words[rng.integers(len(words))] + ends[rng.integers(len(ends))] for _ in range(rng.integers(1, 80))) for _ in range(60)]
-    return [(t, ["en", "fr", None, "und"][i % 4]) for i, t in enumerate(texts)] + [(None, "en"), ("", "xx"), (" \t . , ", None), texts and (texts[0], "en")]
+    return [(t, ["en", "fr", None, "und"][i % 4]) for i, t in enumerate(texts)] + [(None, "en"), ("", "xx"), (" \t . , ", None), (texts[0], "en")]
 
 
 @pytest.mark.parametrize("longest, top", [(3, 2000), (4, 7), (2, 2000)])

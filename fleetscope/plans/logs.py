@@ -13,7 +13,7 @@ from fleetscope.operators.nearest import match_nearest
 from fleetscope.operators.requests import route_request, route_requests as route_request_rows, top_k_per_group
 from fleetscope.sources.container_logs import container_name, ingest_container_logs, parse_lines
 from fleetscope.sources.host_logs import ingest_host_logs as host_log_rows
-from fleetscope.sources.jsonfields import is_object, parse_json, string_field
+from fleetscope.sources.jsonfields import parse_json, string_field
 from fleetscope.sources.sinks import output_path, write_daily, write_table
 from fleetscope.sources.access_logs import REQUEST_COLUMNS
 from fleetscope.sources.tables import Catalog

@@ -52,13 +52,6 @@ class Catalog:
         from fleetscope.sources.scrapes import ingest_scrapes
         return ingest_scrapes(self.raw("scrapes"), self.raw("targets")).samples.withColumn("day", F.to_date("ts"))
 
-    @cached_property
-    def stored_samples(self) -> DataFrame:
-        """The samples written once, to a table of this run only, for jobs
-        that read many metrics.  No other run replaces it."""
-        from fleetscope.sources.sinks import run_path, write_daily
-        return write_daily(self.samples, run_path(self.spark, "samples"), order=("metric", "series_key"))
-
     def samples_of(self, *metrics: str) -> DataFrame:
         """The samples of some metrics; lines of others are not parsed."""
         from fleetscope.sources.scrapes import ingest_scrapes

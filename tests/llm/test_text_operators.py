@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fleetscope.llm import chat_format, decontamination, hilbert_sharding, language_id, web_archive
 
@@ -32,7 +33,7 @@ def test_contamination_equals_a_search_of_every_window(spark, odd_docs):
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     result = decontamination.contamination(table, benchmark).collect()
     assert {r.id: (r.n_words, r.n_hit, r["items"]) for r in result} == expected
-    assert len(result) == len(expected)
+    assert len(result) == table.count() > len(expected)  # a repeated row stays repeated
     clean = decontamination.contamination(table, benchmark.limit(0)).collect()
     assert {r.id: r.n_hit for r in clean} == {i: 0 for i in expected}
 
@@ -50,6 +51,11 @@ def test_languages_of_unseen_texts(spark, odd_docs):
     odd = language_id.predict(odd_docs, model).collect()
     assert len(odd) == odd_docs.count()
     assert all(r.lang_pred == "und" and r.score == 0 for r in odd if r.id is not None and r.id < 4)
+    # Rows without id, and thousands of copies of one row, are sampled like any other.
+    hot = docs.withColumn("doc_id", F.lit(None).cast("long")).union(docs.where("doc_id = 0").select(docs.columns).crossJoin(spark.range(3000)).drop("id"))
+    model = language_id.train(hot, sample_per_language=40)
+    found = {r.id: r.lang_pred for r in language_id.predict(docs, model).collect()}
+    assert np.mean([found[i] == lang for i, _, lang in rows]) > 0.95
     untaught = language_id.predict(docs, language_id.train(docs.limit(0)))
     assert untaught.select("lang_pred").distinct().collect() == [("und",)]
 

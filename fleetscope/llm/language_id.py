@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm.byte_bpe import LETTER, character_classes
@@ -101,16 +101,18 @@ def train(
 ) -> Model:
     """Fit a model on rows with a language and at least one letter.
 
-    Document frequencies cover all of ``labelled``.  About
-    ``sample_per_language`` rows of each language, chosen by a hash of the id,
-    fit the weights; four fifths of them train and the rest set the
-    temperature.  The sample's features are all that reaches the driver.
+    Document frequencies cover all of ``labelled``.  At most
+    ``sample_per_language`` rows of each language, chosen by a hash of id and
+    text, fit the weights; four fifths of them train and the rest set the
+    temperature.  Rows equal in both count once in the sample, and rows without
+    id are drawn by their text.  The sample's features are all that reaches the
+    driver.
     """
     spark = labelled.sparkSession
     classes = spark.sparkContext.broadcast(character_classes())
     rows = labelled.where(F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"),
-        F.xxhash64(F.lit(11), F.col(id_col)).alias("draw"))
+        F.xxhash64(F.lit(11), F.col(id_col), F.col(text_col)).alias("draw"))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, texts = np.zeros(FEATURES, np.int64), 0
@@ -129,12 +131,16 @@ def train(
     documents[list(known)] = list(known.values())
     idf = np.log((1 + total) / (1 + documents)) + 1
 
-    sizes = dict(map(tuple, rows.groupBy("lang").count().collect()))
+    sizes = dict(map(tuple, rows.groupBy("lang").agg(F.approx_count_distinct("draw")).collect()))
     languages = sorted(sizes)
     if not total:
         return Model([], idf, np.zeros((FEATURES, 0)), 1.0)
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, sample_per_language / sizes[lang]))))
-    drawn = rows.where(F.pmod("draw", F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
+    # A little more than needed is drawn, since the sizes are estimates; the
+    # lowest draws of each language stay.
+    likely = rows.where(F.pmod("draw", F.lit(1 << 40)) < F.element_at(share, F.col("lang")) * 1.2 * (1 << 40)).dropDuplicates(["lang", "draw"])
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = likely.withColumn("place", order).where(F.col("place") <= sample_per_language).drop("place")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1):

@@ -111,6 +111,26 @@ def counter_rate(samples: DataFrame, grid: Grid, range_s: float = 300, metric=No
     return agg.filter(F.col("n") >= 2).select(*SERIES, to_ts(F.col("_t")).alias("ts"), _extrapolated_rate(r))
 
 
+def rate_of_readings(ranges: DataFrame, range_s: float = 300) -> DataFrame:
+    """``counter_rate`` of ranges that are collected already: ``_t`` is the tick in
+    microseconds and ``readings`` an array of ``struct(us, value)`` in any order.
+    Among readings of one instant the largest counts."""
+    ranges = ranges.withColumn("_sorted", F.array_sort("readings"))
+    ranges = ranges.withColumn("_r", F.filter("_sorted", lambda x, i: ~F.isnan(x["value"]) & F.coalesce(
+        F.get(F.col("_sorted"), i + 1)["us"] != x["us"], F.lit(True))))
+    resets = F.aggregate(
+        "_r", F.struct(F.lit(None).cast("double").alias("before"), F.lit(0.0).alias("resets")),
+        lambda done, x: F.struct(
+            x["value"].alias("before"),
+            (done["resets"] + F.when(x["value"] < done["before"], done["before"]).otherwise(F.lit(0.0))).alias("resets")),
+        lambda done: done["resets"])
+    first, last = F.element_at("_r", 1), F.element_at("_r", -1)
+    return ranges.filter(F.size("_r") >= 2).select(
+        *SERIES, "_t", F.size("_r").alias("n"), first["us"].alias("t1"), last["us"].alias("t2"),
+        first["value"].alias("v1"), last["value"].alias("v2"), resets.alias("resets"),
+    ).select(*SERIES, to_ts(F.col("_t")).alias("ts"), _extrapolated_rate(int(range_s * SECOND)))
+
+
 def _extrapolated_rate(range_us: int) -> Column:
     sec = float(SECOND)
     delta = F.col("v2") - F.col("v1") + F.col("resets")

@@ -27,13 +27,16 @@ def dash_null(c: Column) -> Column:
     return F.when(c != "-", c)
 
 
-def ingest_access_logs(lines: DataFrame) -> DataFrame:
+def ingest_access_logs(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    """The requests table of raw container lines.  Streams pass ``dedupe=False``
+    and drop copies within their watermark."""
     v = F.col("_v")
     recs = (
         lines.withColumn("_v", parse_json(F.col("line")))
         .filter(is_object(v) & string_field(v, "time").isNotNull() & string_field(v, "uri").isNotNull() & is_number(v, "status"))
-        .dropDuplicates(["line_id"])
     )
+    if dedupe:
+        recs = recs.dropDuplicates(["line_id"])
     uri = string_field(v, "uri")
     upstream = typed_field(v, "upstream_response_time", "string")
     return recs.select(

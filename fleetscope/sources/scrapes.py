@@ -39,6 +39,7 @@ SAMPLE_COLUMNS = ["metric", "series_key", "labels", "ts", "value"]
 @dataclass
 class ScrapeIngest:
     samples: DataFrame  # metric, series_key, labels, ts, value
+    arrived: DataFrame  # the same before copies of a series' instant collapse; works on a stream
     rejects: DataFrame  # scrape_id, pos (line number in the body), line, reason
 
 
@@ -143,7 +144,7 @@ def ingest_scrapes(scrapes: DataFrame, targets: DataFrame, metrics: tuple[str, .
         _parse_value(F.col("raw_value")).alias("value"),
     )
     all_samples = samples.unionByName(up).withColumn("series_key", series_key("labels"))
-    return ScrapeIngest(one_per_instant(all_samples), rejects)
+    return ScrapeIngest(one_per_instant(all_samples), all_samples.select(*SAMPLE_COLUMNS), rejects)
 
 
 def one_per_instant(samples: DataFrame) -> DataFrame:

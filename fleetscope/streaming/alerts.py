@@ -18,7 +18,7 @@ from fleetscope.sources.scrapes import ingest_scrapes
 from fleetscope.sources.sinks import output_path
 from fleetscope.sources.tables import read_table
 from fleetscope.streaming.logs import read_table_stream
-from fleetscope.streaming.metrics import recent_samples
+from fleetscope.streaming.metrics import WATERMARK, recent_samples
 from fleetscope.streaming.ticks import Carried, append_by_day, read_once, read_span, run_by_ticks
 
 TRANSITION_SCHEMA = "alertname string, series_key string, ts timestamp, transition string, active_at timestamp"
@@ -148,9 +148,25 @@ def live_alerting_chain(spark: SparkSession, folder: str) -> DataFrame:
     return seen.unionByName(said)
 
 
+def start_heard_ticks(lines: DataFrame, containers: DataFrame, root: str, available_now: bool = True):
+    """Start storing the 15 s ticks at which containers were heard, as soon as
+    their first line arrives.  Lines are counted per tick before the shuffle."""
+    logs = A.from_containers(ingest_container_logs(lines, containers, dedupe=False))
+    ticks = logs.select(to_ts(ceil_tick(micros("ts"), 15 * SECOND)).alias("ts")).withWatermark("ts", WATERMARK).groupBy("ts").count()
+    writer = ticks.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint").foreachBatch(
+        lambda batch, _batch_id: append_by_day(batch.select("ts"), f"{root}/heard"))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 seconds")).start()
+
+
+def silent_so_far(spark: SparkSession, root: str) -> DataFrame:
+    """Every tick, up to the latest line, with five minutes of silence before it."""
+    heard = read_once(spark, f"{root}/heard", "ts timestamp", ["ts"])
+    return A.silent_ticks(heard, Grid.covering(heard)).select("ts", F.lit(True).alias("silent"))
+
+
 def stream_no_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every tick up to the watermark at which all containers had been silent
-    for five minutes."""
-    root, query = follow_lines(spark, folder)
-    query.awaitTermination()
-    return read_once(spark, f"{root}/alerts", ALERT_SCHEMA, ["ts"]).select("ts", F.lit(True).alias("silent"))
+    """Follow the lines that arrived since the last run; return every tick at
+    which all containers had been silent for five minutes."""
+    root = output_path(spark, folder, "live_heard")
+    start_heard_ticks(read_table_stream(spark, folder, "container_lines"), read_table(spark, folder, "containers"), root).awaitTermination()
+    return silent_so_far(spark, root)

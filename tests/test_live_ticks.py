@@ -65,9 +65,9 @@ def test_scrapes_and_rates(spark, data_dir):
 def test_request_counters_go_on_after_a_stop(spark, data_dir):
     root = tempfile.mkdtemp(prefix="live-")
     lines = _in_parts(spark, data_dir, "container_lines", [0.05, 0.5], lambda s: live.start_request_counters(s, root))
-    stored = spark.read.parquet(f"{root}/metrics")
+    stored = live.request_metrics(spark, root)
     got = _values(stored)
-    assert stored.count() == len(got)
+    assert stored.count() == len(got) > 1000
     requests = ingest_access_logs(lines).filter(F.col("ts").isNotNull())
     grid = Grid.covering(requests)
     increments = request_increments(requests, grid)
@@ -75,6 +75,15 @@ def test_request_counters_go_on_after_a_stop(spark, data_dir):
     assert got == pytest.approx(_values(want, max(ts for _, _, ts in got)))
 
 
+def test_silent_ticks_up_to_the_last_line(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="live-")
+    containers = read_table(spark, f"{data_dir}/sf0.001", "containers")
+    lines = _in_parts(spark, data_dir, "container_lines", [0.3, 0.6], lambda s: live_alerts.start_heard_ticks(s, containers, root))
+    want = {r.ts for r in A.no_logs(ingest_container_logs(lines, containers)).select("ts").collect()}
+    got = [r.ts for r in live_alerts.silent_so_far(spark, root).collect()]
+    assert want and set(got) == want and len(got) == len(want)
+
+
 def test_silence_across_a_stop(spark, data_dir):
     root = tempfile.mkdtemp(prefix="live-")
     containers = read_table(spark, f"{data_dir}/sf0.001", "containers")

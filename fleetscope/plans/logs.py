@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.grid import SECOND, floor_tick, micros, to_ts
 from fleetscope.functions.labels import full_match, relabel, series_key, with_labels
+from fleetscope.operators import containers as runs
 from fleetscope.operators.nearest import match_nearest
 from fleetscope.operators.requests import route_request, route_requests as route_request_rows, top_k_per_group
 from fleetscope.sources.container_logs import container_name, ingest_container_logs, parse_lines
@@ -344,3 +345,50 @@ def request_latency_by_endpoint(spark: SparkSession, folder: str) -> DataFrame:
         F.min(F.when(F.col("_cum") * 100 >= F.col("_total") * 50, F.col("duration_s"))).alias("p50_s"),
         F.min(F.when(F.col("_cum") * 100 >= F.col("_total") * 99, F.col("duration_s"))).alias("p99_s"),
     ).select("path", "hour", "requests", "errors", "p50_s", "p99_s")
+
+
+def container_restart_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every container run: how long it lasted, how soon it was replaced and the
+    last error it logged, to find what keeps restarting."""
+    cat = Catalog(spark, folder)
+    return runs.restart_report(cat.raw("containers"), cat.raw("container_lines"), is_error_level)
+
+
+def container_log_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """When containers went silent for over five minutes, or their lines were held up."""
+    cat = Catalog(spark, folder)
+    return runs.log_gaps(cat.raw("container_lines"), cat.raw("containers"))
+
+
+# Health checks go on when users are gone.
+HEALTH_PATHS = ("/health", "/nginx-health")
+
+
+def unusual_traffic(requests: DataFrame, bucket_s: int = BUCKET_S, history: int = 12, limit: float = 3.0) -> DataFrame:
+    """Requests (``backend, ts``) per backend and bucket against the ``history``
+    buckets before it; a bucket without requests counts as 0.
+
+    Only counts are sorted by backend, never requests.
+    """
+    step = bucket_s * SECOND
+    counts = requests.groupBy("backend", floor_tick(micros("ts"), step).alias("_b")).agg(F.count("*").alias("requests"))
+    end = requests.select((F.max(floor_tick(micros("ts"), step)) + step).alias("end")).scalar()
+    by_time = Window.partitionBy("backend").orderBy("_b")
+    until = F.coalesce(F.lead("_b").over(by_time), end) - step
+    filled = counts.withColumn("_until", until).select(
+        "backend", "requests", F.posexplode(F.sequence("_b", "_until", F.lit(step))).alias("_gap", "_b")).select(
+        "backend", "_b", F.when(F.col("_gap") == 0, F.col("requests")).otherwise(F.lit(0)).alias("requests"))
+    past = by_time.rowsBetween(-history, -1)
+    full = F.count("*").over(past) == history
+    scored = filled.withColumn("expected", F.when(full, F.avg("requests").over(past))).withColumn(
+        "_spread", F.greatest(F.stddev_samp("requests").over(past), F.lit(1.0)))
+    score = (F.col("requests") - F.col("expected")) / F.col("_spread")
+    return scored.select(
+        "backend", to_ts(F.col("_b")).alias("bucket"), "requests", "expected", score.alias("score"),
+        F.when(score < -limit, "drop").when(score > limit, "surge").otherwise("none").alias("anomaly"))
+
+
+def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute stretches in which users of a backend vanish or pour in."""
+    requests = Catalog(spark, folder).requests.where(F.col("ts").isNotNull() & ~F.coalesce(F.col("path").isin(*HEALTH_PATHS), F.lit(False)))
+    return unusual_traffic(requests.select(route_request(F.col("path"))[0].alias("backend"), "ts"))

@@ -268,3 +268,24 @@ def request_metrics_from_access_logs(spark: SparkSession, folder: str) -> DataFr
     counters = request_counter(increments, grid)
     hist = latency_histogram(increments, grid)
     return counters.unionByName(hist).select(*VECTOR_COLUMNS)
+
+
+def free_space_trend(samples: DataFrame) -> DataFrame:
+    """Per series and hour: free bytes at the end, the slope of the least-squares
+    line through all values, and how long until nothing is free at that pace."""
+    value = F.col("value")
+    finite = samples.where(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))).withColumn("hour", F.date_trunc("hour", "ts"))
+    passed = (micros("ts") - micros("hour")) / 1e6
+    slope = F.when(F.count("*") > 1, F.when(F.min(value) == F.max(value), 0.0).otherwise(F.regr_slope(value, passed)))
+    hours = finite.groupBy("series_key", "hour").agg(
+        F.any_value("labels").alias("labels"), F.count("*").alias("samples"), F.max_by("value", "ts").alias("free_bytes"), slope.alias("bytes_per_s"))
+    return hours.select(
+        "series_key", "hour", F.col("labels")["instance"].alias("instance"), F.col("labels")["mountpoint"].alias("mountpoint"),
+        "samples", "free_bytes", "bytes_per_s", F.when(F.col("bytes_per_s") < 0, F.col("free_bytes") / -F.col("bytes_per_s")).alias("full_in_s"))
+
+
+def disk_full_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """When each file system will be full, by the trend of every hour."""
+    samples = Catalog(spark, folder).samples_of("node_filesystem_avail_bytes")
+    mount = F.col("labels")["mountpoint"]
+    return free_space_trend(samples.where(mount.isNull() | ~mount.rlike(PSEUDO_FS)))

@@ -2,11 +2,14 @@
 loops over small made-up rows."""
 
 import datetime as dt
+import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetscope.operators.containers import log_gaps, restart_report
+from fleetscope.operators.operations import down_time, health_state
 from fleetscope.plans.logs import is_error_level, unusual_traffic
 from fleetscope.plans.metrics import free_space_trend
 
@@ -86,3 +89,24 @@ def test_disks_that_fill_up(spark):
     assert found["falls"].bytes_per_s == pytest.approx(slope) and found["falls"].full_in_s == pytest.approx(700 / -slope)
     assert (found["even"].bytes_per_s, found["even"].full_in_s, found["single"].bytes_per_s) == (0, None, None)
     assert found["odd"].samples == 2 and found["odd"].bytes_per_s == pytest.approx(10 / 120) and found["odd"].mountpoint == "odd"
+
+
+def test_down_time_against_every_second(spark):
+    # Two targets of one service around midnight, and one of a port that is no service.
+    rng, late = random.Random(4), 14 * 3600 - 600
+    outcome = {"a:8001": [True] * 20 + [False] * 30 + [True] * 30, "b:8001": [rng.random() < 0.4 for _ in range(80)], "a:99": [False] * 80}
+    probes = [(at(late + 15 * i + len(t)), t, "lb", ok, 200 if ok else 500) for t, oks in outcome.items() for i, ok in enumerate(oks)]
+    states = health_state(spark.createDataFrame(
+        [(i, *p) for i, p in enumerate(probes)], "probe_id long, ts timestamp, target string, kind string, ok boolean, http_status int"))
+    rows = [(after(r.ts), r.target, r.state) for r in states.collect() if r.target != "a:99"]
+    end = int(max(after(p[0].replace(tzinfo=None)) for p in probes))
+    want, was_down = {}, False
+    for second in range(late, end):
+        now = [max((r for r in rows if r[1] == t and r[0] <= second), default=(0, t, "initial"))[2] for t in ("a:8001", "b:8001")]
+        down = "unhealthy" in now and "healthy" not in now
+        day = want.setdefault(at(second).date(), [0, 0, 0, 0])
+        for i, hit in enumerate((now != ["initial"] * 2, down, {*now} == {"healthy", "unhealthy"}, down and not was_down)):
+            day[i] += hit
+        was_down = down
+    found = {r.day: [r.observed_s, r.down_s, r.degraded_s, r.outages] for r in down_time(states, F.lit(at(end))).collect()}
+    assert found == want and len(found) == 2 and all(day[1] > 0 for day in want.values())

@@ -65,6 +65,14 @@ def test_counter_rate_matches_brute_force(spark):
         assert math.isclose(got[t], want[t], rel_tol=1e-9, abs_tol=1e-12), t
 
 
+def test_rates_hold_no_table_of_ticks(spark):
+    # Grouping by tick would keep every tick of a task's series in memory.
+    rows = [("c_total", "{}", T0 + i * 15 * SECOND, i) for i in range(9)]
+    rates = S.counter_rate(samples_df(spark, rows), Grid(T0, T0 + 120 * SECOND), 60)
+    assert "Aggregate" not in rates._jdf.queryExecution().optimizedPlan().toString()
+    assert rates.count() == 8
+
+
 def test_instant_vector_looks_back_five_minutes(spark):
     rows = [("g", "{}", T0 + 5 * SECOND, 1.0), ("g", "{}", T0 + 20 * SECOND, 2.0)]
     grid = Grid(T0, T0 + 360 * SECOND, 15 * SECOND)

@@ -75,3 +75,16 @@ def test_odd_lines_are_rejected_or_renamed_one_by_one(spark):
     assert set(samples) == {"up", "a", "e"}
     assert samples["a"] == {"job": "api", "instance": "h", "env": "prod", "exported_job": "y", "exported_exported_job": "x"}
     assert sorted(r.reason for r in out.rejects.collect()) == ["bad timestamp", "bad timestamp", "repeated label"]
+
+
+def test_braces_blanks_and_escapes_in_lines(spark):
+    # Made-up lines: braces inside labels and values, tabs, spaces and line ends.
+    good = {'a{p="/x/{id}"} 5': ("/x/{id}", 5.0), 'b{p="}"}\t6 \r': ("}", 6.0), 'c{p="q\\\\n"}  7': ("q\\n", 7.0), "d\t8\t": (None, 8.0), "e{} 9": (None, 9.0)}
+    bad = {'f{p="1"} 5}': "bad value", 'g{p="1"}} 5': "unparsable line", "h 1}": "bad value", 'i{p="1"} 5 6 7': "unparsable line"}
+    scrapes = spark.createDataFrame(
+        [(1, 7, "api", "h", TS, True, 0.1, "\n".join([*good, *bad]))],
+        "scrape_id bigint, target_id bigint, job string, instance string, ts timestamp, ok boolean, duration_s double, body string")
+    targets = spark.createDataFrame([(7, {"env": "prod"})], "target_id bigint, labels map<string,string>")
+    out = ingest_scrapes(scrapes, targets)
+    assert {r.metric: (r.labels.get("p"), r.value) for r in out.samples.collect() if r.metric != "up"} == {k[0]: v for k, v in good.items()}
+    assert {r.line: r.reason for r in out.rejects.collect()} == bad

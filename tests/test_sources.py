@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 from fleetscope.sources.deploy_log import ingest_deploy_log
 from fleetscope.sources.scrapes import ingest_scrapes
+from fleetscope.sources.sinks import write_table
 
 TS = datetime(2024, 3, 1, 12, 0, 0, tzinfo=timezone.utc)
 
@@ -88,3 +89,16 @@ def test_braces_blanks_and_escapes_in_lines(spark):
     out = ingest_scrapes(scrapes, targets)
     assert {r.metric: (r.labels.get("p"), r.value) for r in out.samples.collect() if r.metric != "up"} == {k[0]: v for k, v in good.items()}
     assert {r.line: r.reason for r in out.rejects.collect()} == bad
+
+
+def test_samples_and_rejects_share_the_stored_lines(spark, tmp_path):
+    scrapes = spark.createDataFrame(
+        [(1, 7, "api", "h:8001", TS, True, 0.1, BODY)],
+        "scrape_id bigint, target_id bigint, job string, instance string, ts timestamp, ok boolean, duration_s double, body string")
+    targets = spark.createDataFrame([(7, {"env": "prod"})], "target_id bigint, labels map<string,string>")
+    out = ingest_scrapes(scrapes, targets, keep=lambda lines: write_table(lines, f"{tmp_path}/lines"))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (out.samples, out.rejects)]
+    assert not any("posexplode" in plan for plan in plans)  # no body is split again
+    plain = ingest_scrapes(scrapes, targets)
+    assert sorted(map(str, out.samples.collect())) == sorted(map(str, plain.samples.collect()))
+    assert sorted(map(str, out.rejects.collect())) == sorted(map(str, plain.rejects.collect()))

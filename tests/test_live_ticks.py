@@ -62,6 +62,24 @@ def test_scrapes_and_rates(spark, data_dir):
     assert got == pytest.approx(_values(counter_rate(counters, Grid.covering(scrapes)), last), nan_ok=True)
 
 
+def test_live_rates_keep_one_state_for_a_series(spark):
+    """Over midnight, with resets, copies, a gap and a value that is not a number."""
+    start = dt.datetime(2024, 3, 4, 23, 30, tzinfo=dt.timezone.utc)
+    rows = [("jobs_total", "{}", start + dt.timedelta(seconds=15 * i + i % 7), float(i % 50) if i % 41 else float("nan")) for i in range(240) if not 90 < i < 120]
+    samples = spark.createDataFrame(rows, live.VECTOR_SCHEMA)
+    folder, root = tempfile.mkdtemp(prefix="samples-"), tempfile.mkdtemp(prefix="live-")
+    samples.union(samples).write.mode("append").parquet(folder)
+    query = live.append_once(live.rates(spark.readStream.schema(samples.schema).parquet(folder)), root, "rates")
+    query.awaitTermination()
+    last = max(r[2] for r in rows) - dt.timedelta(seconds=121)
+    stored = spark.read.parquet(f"{root}/rates")
+    want = _values(counter_rate(samples, Grid.covering(samples)), last)
+    assert stored.count() == len(want) > 150
+    assert _values(stored, last) == want
+    # One state for each day, not one for each tick that sees a reading.
+    assert max(op.numRowsTotal for p in query.recentProgress for op in p.stateOperators) <= 2
+
+
 def test_request_counters_go_on_after_a_stop(spark, data_dir):
     root = tempfile.mkdtemp(prefix="live-")
     lines = _in_parts(spark, data_dir, "container_lines", [0.05, 0.5], lambda s: live.start_request_counters(s, root))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.plans import alerting, dashboards, logs, metrics, operations
+from fleetscope.sources.tables import Catalog
 
 SQL_CHECKS = [
     (operations.probe_summary, operations.PROBE_SUMMARY_SQL),
@@ -103,3 +104,17 @@ def test_exported_log_lines_keep_types_and_let_extra_fields_win(spark, tmp_path)
     records = [json.loads(r.record) for r in logs.export_json_log_lines(spark, str(tmp_path)).orderBy("line_id").collect()]
     assert (records[0]["status"], records[0]["message"], records[0]["level"]) == (404, "mine", "INFO")
     assert records[1]["ok"] is True and records[1]["message"] == "n"
+
+
+def test_samples_are_stored_without_labels_and_get_them_from_their_key(spark, tmp_path):
+    # A made-up scrape; one of its labels is empty.
+    body = 'hits_total{path="/a \\"b\\"",zone=""} 3\nhits_total 4'
+    scrapes = [(1, 1, "api", "a:1", datetime(2024, 1, 1), True, body), (2, 1, "api", "a:1", datetime(2024, 1, 1, 0, 1), False, None)]
+    spark.createDataFrame(scrapes, "scrape_id long, target_id long, job string, instance string, ts timestamp, ok boolean, body string").write.parquet(f"{tmp_path}/scrapes.parquet")
+    spark.createDataFrame([(1, {"env": "test"})], "target_id long, labels map<string,string>").write.parquet(f"{tmp_path}/targets.parquet")
+    cat = Catalog(spark, str(tmp_path))
+    found = cat.stored_samples_of("up", "hits_total")
+    assert "labels" not in cat.memo["up", "hits_total"].columns
+    own = {"job": "api", "instance": "a:1", "env": "test"}
+    rows = sorted(((r.metric, r.value, r.labels) for r in found.collect()), key=lambda r: r[:2])
+    assert rows == [("hits_total", 3, own | {"path": '/a "b"'}), ("hits_total", 4, own), ("up", 0, own), ("up", 1, own)]

@@ -60,6 +60,20 @@ def test_languages_of_unseen_texts(spark, odd_docs):
     assert untaught.select("lang_pred").distinct().collect() == [("und",)]
 
 
+def test_language_training_sends_few_texts_at_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "ab"[i % 2] * 9, "xy"[i % 2]) for i in range(40)], "doc_id long, text string, lang string")
+    limits, collect = [], type(docs).collect
+
+    def watched(self):
+        if "MapInArrow" in self._jdf.queryExecution().toString():
+            limits.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+        return collect(self)
+
+    monkeypatch.setattr(type(docs), "collect", watched)
+    assert language_id.train(docs).languages == ["x", "y"]
+    assert len(limits) == 2 and max(limits) <= language_id.TRAIN_ROWS
+
+
 def test_positions_walk_the_grid_in_unit_steps():
     for dims, bits in ((2, 4), (3, 3)):
         cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * dims), -1).reshape(-1, dims)

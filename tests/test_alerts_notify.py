@@ -5,9 +5,10 @@ from datetime import datetime, timezone
 import pandas as pd
 from pyspark.sql import functions as F
 
-from fleetscope.functions.grid import SECOND
-from fleetscope.operators.alerts import RULES, Rule, alert_states
+from fleetscope.functions.grid import SECOND, Grid
+from fleetscope.operators.alerts import RULES, Rule, alert_states, from_containers, no_logs, silence
 from fleetscope.operators.notify import _schedule_group, render_annotations, render_notifications, schedule_notifications
+from fleetscope.sources.sinks import write_table
 
 T0 = 1_699_999_995  # seconds, an epoch multiple of 15
 
@@ -87,3 +88,16 @@ def test_every_rule_tells_its_value_and_labels(spark):
         assert name == "Other" or ("job api" in row.summary and "instance h1:9" in row.description)
     assert told["HighLatency"].value_text == "1m 30.5s" or told["HighLatency"].value_text.startswith("1m 30")
     assert told["Other"].runbook == "x" and told["HighLatency"].runbook is None
+
+
+def test_silence_parses_the_log_lines_once(spark, tmp_path):
+    line = "container string, ts timestamp"
+    heard = [("api", at(3)), ("api", at(3)), ("db", at(15)), ("", at(400)), (None, at(500)), ("api", at(1200))]
+    for name, rows in {"lines": heard, "untimed": [*heard, ("api", None)], "unnamed": [(None, at(0))], "none": []}.items():
+        spark.createDataFrame(rows, line).write.parquet(f"{tmp_path}/{name}")
+        logs = spark.read.parquet(f"{tmp_path}/{name}")
+        named = from_containers(logs)
+        want = silence(named, Grid.covering(named)).drop("labels").collect()
+        found = no_logs(logs, keep=lambda ticks: write_table(ticks, f"{tmp_path}/{name}_heard"))
+        assert sorted(found.drop("labels").collect()) == sorted(want) and bool(want) == (name == "lines")
+        assert all(f"/{name}_heard/" in file for file in found.inputFiles())

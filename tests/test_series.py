@@ -105,6 +105,18 @@ def test_histogram_quantile_without_inf_bucket_is_nan(spark):
     assert math.isnan(S.histogram_quantile(df, 0.9).collect()[0].value)
 
 
+def test_histogram_quantile_leaves_out_series_without_a_bound(spark, tmp_path):
+    bounds = ['"job":"api","le":"1"', '"job":"api","le":"+Inf"', '"job":"api"', '"job":"api","le":"wide"', '"job":"db"', '"job":"db","le":""']
+    rows = [("h_bucket", "{%s}" % labels, T0 + i * 15 * SECOND, i) for labels in bounds for i in range(3)]
+    samples_df(spark, rows).write.parquet(f"{tmp_path}/samples")
+    rates = S.counter_rate(spark.read.parquet(f"{tmp_path}/samples"), Grid(T0, T0 + 30 * SECOND), 60)
+    found = S.histogram_quantile(rates, 0.5)
+    assert {(r.series_key, r.value) for r in found.collect()} == {('{"job":"api"}', 0.5)}
+    # Labels are parsed for the rates only, not for each sample before them.
+    below = found._jdf.queryExecution().optimizedPlan().toString().rpartition("Window")[2]
+    assert "Relation" in below and "from_json" not in below
+
+
 def test_divide_vectors_on_equal_labels(spark):
     num = samples_df(spark, [("a", '{"i":"x"}', T0, 1.0), ("a", '{"i":"y"}', T0, 0.0)])
     den = samples_df(spark, [("b", '{"i":"x"}', T0, 4.0), ("b", '{"i":"y"}', T0, 0.0), ("b", '{"i":"z"}', T0, 1.0)])

alert_episodes: take the last log tick from stored ticks

Symptom: To tell whether a silence alert is still open, the job parsed all container lines again, only to find the last tick of the log grid.
Evidence: With 1,000,000 distinct lines (sf0.1 tables ten times over), 98 of 320 shuffled MB went to this second pass over the lines.
Fix: The alert history has stored the ticks at which containers logged, and these have the same bounds. The log grid is now read from them. Episode statistics, notifications and incident reports share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3411 -> 2609 s, shuffle 4.41 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.07 GB, longest task 91 -> 102 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 17446 -> 14279 s, shuffle 24.63 -> 12.62 GB, spill 8.07 -> 7.75 GB, read 10.60 -> 6.64 GB, longest task 351 -> 341 s, peak JVM execution memory of a task 2349 -> 1804 MB; with hot keys, at 1 GB of input CPU 3286 -> 2554 s, shuffle 4.41 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.07 GB, longest task 89 -> 99 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.grid import SECOND, micros, to_ts
+from fleetscope.functions.grid import SECOND, Grid, micros, to_ts
 from fleetscope.functions.labels import labels_of_key
 from fleetscope.operators import alerts as A
 from fleetscope.operators import notify as N
@@ -94,7 +94,10 @@ def alert_no_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stored_ticks(cat: Catalog) -> Callable[[DataFrame], DataFrame]:
     """Stores the ticks with a log line for this run, so that the lines are parsed once."""
-    return lambda ticks: write_table(ticks, run_path(cat.spark, "heard"))
+    def keep(ticks: DataFrame) -> DataFrame:
+        cat.memo["heard"] = write_table(ticks, run_path(cat.spark, "heard"))
+        return cat.memo["heard"]
+    return keep
 
 
 # --- history ---------------------------------------------------------------
@@ -125,7 +128,10 @@ def _last_tick(cat: Catalog) -> Column:
 
 
 def _episodes(cat: Catalog) -> DataFrame:
-    return A.episodes(rule_pack_alerts(cat), _last_tick(cat), cat.scrape_grid.step)
+    alerts = rule_pack_alerts(cat)
+    # The stored ticks have the bounds of the lines, which would have to be parsed again.
+    cat.log_grid = Grid.covering(cat.memo["heard"])
+    return A.episodes(alerts, _last_tick(cat), cat.scrape_grid.step)
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:

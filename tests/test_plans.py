@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from fleetscope.operators import alerts as A
 from fleetscope.plans import alerting, dashboards, logs, metrics, operations
 from fleetscope.sources.tables import Catalog
 
@@ -118,3 +119,14 @@ def test_samples_are_stored_without_labels_and_get_them_from_their_key(spark, tm
     own = {"job": "api", "instance": "a:1", "env": "test"}
     rows = sorted(((r.metric, r.value, r.labels) for r in found.collect()), key=lambda r: r[:2])
     assert rows == [("hits_total", 3, own | {"path": '/a "b"'}), ("hits_total", 4, own), ("up", 0, own), ("up", 1, own)]
+
+
+def test_episodes_end_at_the_last_log_tick_without_parsing_lines_again(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    cat = Catalog(spark, folder)
+    alerts = alerting.rule_pack_alerts(cat)
+    cat.logs = None  # a later use would fail
+    found = alerting._episodes(cat)
+    assert cat.log_grid == Catalog(spark, folder).log_grid
+    want = A.episodes(alerts, alerting._last_tick(Catalog(spark, folder)))
+    assert found.count() and sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
